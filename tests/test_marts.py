@@ -1,0 +1,24 @@
+"""Staging, enrichment and the marts against their reference SQL at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+from oracle import assert_matches
+
+from ordermart.plans import jobs
+from ordermart.sql import reference_sql
+
+ORACLE_JOBS = [
+    "order_line_rollup",
+    "orders_enriched",
+    "mart_orders",
+    "mart_customers",
+    "mart_customers_rfm",
+    "mart_revenue_by_month",
+]
+
+
+@pytest.mark.parametrize("name", ORACLE_JOBS)
+def test_matches_reference_sql(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_matches(df, sf001, reference_sql(name))
