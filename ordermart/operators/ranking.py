@@ -44,23 +44,38 @@ def _bucket_bounds(values: DataFrame, column: str, buckets: int) -> list[float]:
     return sorted(set(b for b in bounds if b is not None))
 
 
+def default_buckets(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+
+
+def bucket_bounds_for(df: DataFrame, columns: list[str], buckets: int | None = None) -> dict[str, list[float]]:
+    """Approximate quantile cuts for several columns in one pass over ``df``."""
+    buckets = buckets or default_buckets(df)
+    if buckets <= 1:
+        return {c: [] for c in columns}
+    probs = [i / buckets for i in range(1, buckets)]
+    nums = df.select(*[_numeric(df, c).alias(f"_q{i}") for i, c in enumerate(columns)])
+    cuts = nums.approxQuantile([f"_q{i}" for i in range(len(columns))], probs, 0.001)
+    return {c: sorted(set(b for b in cut if b is not None)) for c, cut in zip(columns, cuts)}
+
+
 def value_ranks(
     df: DataFrame,
     column: str,
     descending: bool = False,
     nulls_first: bool = True,
     buckets: int | None = None,
+    bounds: list[float] | None = None,
 ) -> DataFrame:
     """One row per distinct value of ``column``: ``rows_before`` and ``total``.
 
     ``rows_before`` is the number of rows strictly before the value in the
-    ordering (ties share it); ``total`` is the number of rows.
+    ordering (ties share it); ``total`` is the number of rows.  ``bounds``
+    (bucket cuts) may be given to skip the sampling pass.
     """
-    spark = df.sparkSession
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    bounds = _bucket_bounds(counts, column, buckets)
+    if bounds is None:
+        bounds = _bucket_bounds(counts, column, buckets or default_buckets(df))
     v = F.col(column)
     num = _numeric(counts, column)
     raw_bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < num)) if bounds else F.lit(0)
@@ -96,9 +111,10 @@ def with_percent_rank(
     descending: bool = False,
     nulls_first: bool = True,
     buckets: int | None = None,
+    bounds: list[float] | None = None,
 ) -> DataFrame:
     """Add ``out`` = percent rank of ``column`` over the whole DataFrame (0 when there is one row)."""
-    ranks = value_ranks(df, column, descending, nulls_first, buckets).select(
+    ranks = value_ranks(df, column, descending, nulls_first, buckets, bounds).select(
         F.col(column).alias("_rank_value"),
         F.when(F.col("total") <= 1, F.lit(0.0))
         .otherwise(F.col("rows_before").cast("double") / (F.col("total") - 1).cast("double"))
@@ -111,3 +127,47 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> Da
     """Keep the first row per key in the given ordering (a top-1 per group)."""
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def global_running_totals(df: DataFrame, order: list[tuple[str, bool]], value: str, buckets: int | None = None) -> DataFrame:
+    """Position and running total of ``value`` in a whole-table ordering, computed in parallel.
+
+    ``order`` lists (column, descending) pairs and must order rows uniquely
+    (end it with a key).  Rows are cut into order-preserving buckets on the
+    first column; each bucket is ordered and summed on its own, and a running
+    sum over the per-bucket totals (one row per bucket) supplies the offsets.
+    Adds ``position`` (from 1), ``running_total`` (inclusive) and ``grand_total``.
+    """
+    spark = df.sparkSession
+    if buckets is None:
+        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+    first, first_desc = order[0]
+    bounds = _bucket_bounds(df.select(first), first, buckets)
+    num = _numeric(df, first)
+    raw_bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < num)) if bounds else F.lit(0)
+    top = len(bounds)
+    bucket = (F.lit(top) - raw_bucket) if first_desc else raw_bucket
+    bucket = F.when(F.col(first).isNull(), F.lit(-1)).otherwise(bucket).cast("int")
+    sort = [F.col(c).desc_nulls_first() if d else F.col(c).asc_nulls_first() for c, d in order]
+    within = Window.partitionBy("_b").orderBy(*sort)
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bucketed = (
+        df.withColumn("_b", bucket)
+        .withColumn("_rn", F.row_number().over(within))
+        .withColumn("_run", F.sum(value).over(upto))
+    )
+    totals = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(F.lit(0))
+    offsets = totals.select(
+        "_b",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_offset"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_offset"),
+        F.sum("_sum").over(everything).alias("grand_total"),
+    )
+    return (
+        bucketed.join(F.broadcast(offsets), "_b")
+        .withColumn("position", F.col("_row_offset") + F.col("_rn"))
+        .withColumn("running_total", F.col("_sum_offset") + F.col("_run"))
+        .drop("_b", "_rn", "_run", "_row_offset", "_sum_offset")
+    )

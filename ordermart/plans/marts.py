@@ -19,7 +19,7 @@ from ordermart.functions.expressions import (
     quintile_score,
     rfm_segment,
 )
-from ordermart.operators.ranking import with_percent_rank
+from ordermart.operators.ranking import bucket_bounds_for, with_percent_rank
 
 MART_ORDERS_COLUMNS = (
     "order_id",
@@ -146,9 +146,11 @@ def mart_customers_rfm(mart_customers_df: DataFrame, as_of: dt.date | str) -> Da
     df = mart_customers_df.withColumn("days_since_last_order", days_between("last_order_date", F.lit(as_of)))
     # Recency ranks on the last order date itself: days since it is a strictly
     # decreasing function of that date, so the order is the same for any as_of.
-    df = with_percent_rank(df, "last_order_date", "_r_pct", descending=False)
-    df = with_percent_rank(df, "total_orders", "_f_pct")
-    df = with_percent_rank(df, "lifetime_revenue", "_m_pct")
+    ranked = ["last_order_date", "total_orders", "lifetime_revenue"]
+    cuts = bucket_bounds_for(mart_customers_df, ranked)
+    df = with_percent_rank(df, "last_order_date", "_r_pct", bounds=cuts["last_order_date"])
+    df = with_percent_rank(df, "total_orders", "_f_pct", bounds=cuts["total_orders"])
+    df = with_percent_rank(df, "lifetime_revenue", "_m_pct", bounds=cuts["lifetime_revenue"])
     scored = (
         df.withColumn("recency_score", quintile_score("_r_pct"))
         .withColumn("frequency_score", quintile_score("_f_pct"))
