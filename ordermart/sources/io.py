@@ -100,29 +100,32 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file so that readers see the old or the new content."""
+def _create_new(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that must not exist yet; creation is atomic on HDFS and object stores."""
     fs, target = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(target, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
-        raise OSError(f"could not publish {path}")
+
+
+def _list_names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
 class VersionedTable:
     """A table stored as immutable Parquet versions under ``root``.
 
-    ``_current`` holds a JSON pointer: the live version directory and any
-    metadata committed with it (a cutoff, the last applied batch, a streaming
-    batch id).  Writing data and swapping the pointer are separate steps, so a
-    crash between them leaves the previous version live.
+    ``_commits/`` is an append-only log of small JSON files numbered in
+    order; the highest one names the live version directory and any metadata
+    committed with it (a cutoff, the last applied batch, a streaming batch
+    id).  Data is written first and the commit file created last, without
+    overwrite, so a crash in between leaves the previous version live and two
+    concurrent writers cannot both commit the same sequence number.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -130,13 +133,23 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     @property
-    def _pointer(self) -> str:
-        return f"{self.root}/_current"
+    def _log(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _last_seq(self) -> int:
+        seqs = [int(n[:-5]) for n in _list_names(self.spark, self._log) if n.endswith(".json") and n[:-5].isdigit()]
+        return max(seqs) if seqs else 0
 
     def state(self) -> dict | None:
-        text = _read_text(self.spark, self._pointer)
+        seq = self._last_seq()
+        if not seq:
+            return None
+        text = _read_text(self.spark, f"{self._log}/{seq:020d}.json")
         return json.loads(text) if text else None
 
+    def _publish(self, record: dict) -> None:
+        _create_new(self.spark, f"{self._log}/{self._last_seq() + 1:020d}.json", json.dumps(record))
+
     def exists(self) -> bool:
         return self.state() is not None
 
@@ -160,15 +173,30 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{version}")
-        _write_text_atomic(self.spark, self._pointer, json.dumps({"version": version, "meta": meta or {}}))
+        self._publish({"version": version, "meta": meta or {}})
         return self.read()
 
+    def commit_many(self, frames: dict[str, DataFrame], meta: dict | None = None) -> dict[str, DataFrame]:
+        """Write several tables as one version; they become visible together."""
+        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        for name, df in frames.items():
+            df.write.mode("errorifexists").parquet(f"{self.root}/{version}/{name}")
+        self._publish({"version": version, "meta": meta or {}, "tables": sorted(frames)})
+        return {name: self.read_part(name) for name in frames}
+
+    def read_part(self, name: str) -> DataFrame:
+        """One table of a version written by :meth:`commit_many`."""
+        state = self.state()
+        if state is None:
+            raise FileNotFoundError(f"no committed table at {self.root}")
+        return self.spark.read.parquet(f"{self.root}/{state['version']}/{name}")
+
     def commit_meta(self, meta: dict) -> None:
         """Replace the metadata of the live version without rewriting data."""
         state = self.state()
         if state is None:
             raise FileNotFoundError(f"no committed table at {self.root}")
-        _write_text_atomic(self.spark, self._pointer, json.dumps({"version": state["version"], "meta": meta}))
+        self._publish({**state, "meta": meta})
 
 
 def publish_table(df: DataFrame, root: str, name: str, meta: dict | None = None) -> DataFrame:
