@@ -25,20 +25,25 @@ def _reasons(checks: list[tuple[Column, str]]) -> Column:
     return F.when(F.size(reasons) > 0, F.array_join(reasons, ","))
 
 
-ORDER_CHECKS = [
-    (F.col("o_custkey").isNull(), "customer missing"),
-    (F.col("o_orderstatus").isNull(), "status missing"),
-    (F.col("o_totalprice").isNull(), "total price missing"),
-    (F.col("o_orderdate").isNull(), "order date missing"),
-    (F.col("o_orderstatus").isNotNull() & ~F.col("o_orderstatus").isin(*ORDER_STATUSES), "status not accepted"),
-]
-
-LINE_CHECKS = [
-    (F.col("l_extendedprice").isNull(), "gross amount missing"),
-    (F.col("l_discount").isNull(), "discount missing"),
-    (F.col("l_discount").isNotNull() & ((F.col("l_discount") < 0) | (F.col("l_discount") > 1)), "discount out of range"),
-    (F.col("l_returnflag").isNotNull() & ~F.col("l_returnflag").isin(*RETURN_FLAGS), "return flag not accepted"),
-]
+def order_checks() -> list[tuple[Column, str]]:
+    """Staging rules an order's latest load must pass, with the reason reported when it fails."""
+    return [
+        (F.col("o_custkey").isNull(), "customer missing"),
+        (F.col("o_orderstatus").isNull(), "status missing"),
+        (F.col("o_totalprice").isNull(), "total price missing"),
+        (F.col("o_orderdate").isNull(), "order date missing"),
+        (F.col("o_orderstatus").isNotNull() & ~F.col("o_orderstatus").isin(*ORDER_STATUSES), "status not accepted"),
+    ]
+
+
+def line_checks() -> list[tuple[Column, str]]:
+    """Staging rules a line's latest load must pass, with the reason reported when it fails."""
+    return [
+        (F.col("l_extendedprice").isNull(), "gross amount missing"),
+        (F.col("l_discount").isNull(), "discount missing"),
+        (F.col("l_discount").isNotNull() & ((F.col("l_discount") < 0) | (F.col("l_discount") > 1)), "discount out of range"),
+        (F.col("l_returnflag").isNotNull() & ~F.col("l_returnflag").isin(*RETURN_FLAGS), "return flag not accepted"),
+    ]
 
 
 def latest_loads(raw: DataFrame, keys: list[str]) -> DataFrame:
@@ -53,7 +58,7 @@ def split_latest(raw: DataFrame, keys: list[str], checks) -> tuple[DataFrame, Da
 
 def ingest_order_loads(spark: SparkSession, location: str, workdir: str | None = None) -> DataFrame:
     """Latest valid load of each order, staged; rejected latest loads go to quarantine."""
-    accepted, rejected = split_latest(read_source(spark, location, "order_headers"), ["o_orderkey"], ORDER_CHECKS)
+    accepted, rejected = split_latest(read_source(spark, location, "order_headers"), ["o_orderkey"], order_checks())
     table = VersionedTable(spark, f"{location_root(spark, location, workdir)}/ingest/orders")
     out = table.commit_many({"orders": stage_orders(accepted), "quarantine": rejected})
     return out["orders"]
@@ -62,7 +67,7 @@ def ingest_order_loads(spark: SparkSession, location: str, workdir: str | None =
 def ingest_line_loads(spark: SparkSession, location: str, workdir: str | None = None) -> DataFrame:
     """Latest valid load of each (order, line number), staged; rejected latest loads go to quarantine."""
     accepted, rejected = split_latest(
-        read_source(spark, location, "order_lines"), ["l_orderkey", "l_linenumber"], LINE_CHECKS
+        read_source(spark, location, "order_lines"), ["l_orderkey", "l_linenumber"], line_checks()
     )
     table = VersionedTable(spark, f"{location_root(spark, location, workdir)}/ingest/lines")
     out = table.commit_many({"lines": stage_lineitems(accepted), "quarantine": rejected})
