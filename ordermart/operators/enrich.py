@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.expressions import count_rate, days_between, ratio, safe_divide
+from ordermart.functions.expressions import count_rate, days_between, safe_divide
 
 ROLLUP_MEASURES = (
     "line_item_count",
@@ -153,12 +153,3 @@ def lineitems_enriched(
         "supplier_region",
     )
 
-
-__all__ = [
-    "order_line_rollup",
-    "orders_enriched",
-    "lineitems_enriched",
-    "geography",
-    "customer_dimension",
-    "ratio",
-]

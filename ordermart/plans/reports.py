@@ -18,7 +18,6 @@ from ordermart.functions.expressions import (
     TIER_THRESHOLDS,
     as_date,
     count_rate,
-    customer_tier,
     days_between,
     int_mean,
     mean,
@@ -586,5 +585,3 @@ def open_order_backlog_job(spark: SparkSession, location: str, as_of=None) -> Da
     as_of = as_of if as_of is not None else latest_order_date(m.staged.orders)
     return open_order_backlog(m.mart_orders, as_of)
 
-
-__all__ = ["customer_tier"]
