@@ -150,10 +150,10 @@ def daily_supplier_loads(spark: SparkSession, location: str, workdir: str | None
 
     def apply(batch: DataFrame, table: VersionedTable) -> dict:
         old = table.read_part("daily") if table.exists() else None
-        return {    "daily": _merge_keyed(old, batch, ["load_day", "l_suppkey"])}
+        return {"daily": _merge_keyed(old, batch, ["load_day", "l_suppkey"])}
 
-        run = merge_batches(shaped, root, "batch", apply, "update")
-        return run.read_part("daily")
+    run = merge_batches(shaped, root, "batch", apply, "update")
+    return run.read_part("daily")
 
 
 def quality_rules() -> dict[str, list]:
