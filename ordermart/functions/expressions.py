@@ -9,6 +9,7 @@ double.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,26 +54,55 @@ def safe_divide(num: str | Column, den: str | Column, default=0) -> Column:
     return F.when(den.isNull() | (den == 0), F.lit(default)).otherwise(col(num) / den)
 
 
-def ratio(num: Column, den: Column, places: int, precision: int = 10, default=None) -> Column:
-    """Exact decimal ratio of two decimal or integral columns, rounded half away from zero.
+def round_div(num: Column, den: Column, places: int, den_scale: int = 0) -> Column:
+    """``num / den`` rounded half away from zero to ``places``, exactly (NULL when den is 0 or NULL).
+
+    Spark divides decimals at a fixed result scale, so rounding that quotient
+    again can round twice (a ...4999 tail rounded up to ...5000 first).  The
+    quotient is used as a candidate and corrected by one unit with exact
+    decimal multiplications: the right answer q satisfies
+    (q - h) * |den| <= |num| < (q + h) * |den| with h half a unit.
+    Magnitudes: |den| below 10^(20 - den_scale), the quotient below 10^(16 - places).
+    """
+    a = F.abs(num)
+    b = F.abs(den).cast(T.DecimalType(20, den_scale))
+    # Narrow the candidate first: at precision 38, adding half a unit would
+    # push the sum past 38 digits and Spark would drop the extra decimal.
+    q = F.round(a / b, places).cast(T.DecimalType(16, places))
+    unit = F.lit(Decimal(1).scaleb(-places))
+    half = F.lit(Decimal(5).scaleb(-places - 1))
+    bound = T.DecimalType(17, places + 1)
+    lo = (q - half).cast(bound) * b
+    hi = (q + half).cast(bound) * b
+    # Compare at the products' exact scale, so neither side is rounded first.
+    exact = T.DecimalType(38, places + 1 + den_scale)
+    a_exact = a.cast(exact)
+    q = F.when(a_exact < lo.cast(exact), q - unit).when(a_exact >= hi.cast(exact), q + unit).otherwise(q)
+    negative = (num < 0) != (den < 0)
+    return F.when(den.isNull() | (den == 0), F.lit(None)).otherwise(F.when(negative, -q).otherwise(q))
+
+
+def ratio(num: Column, den: Column, places: int, precision: int = 10, default=None, den_scale: int = 2) -> Column:
+    """Exact ratio of two decimal or integral columns, rounded half away from zero.
 
     Returns ``default`` (NULL unless given) when the denominator is 0 or NULL.
     """
-    d = F.lit(default) if default is not None else F.lit(None)
-    q = F.when(den.isNull() | (den == 0), d).otherwise(num / den)
-    return F.round(q, places).cast(T.DecimalType(precision, places))
+    q = round_div(num, den, places, den_scale)
+    if default is not None:
+        q = F.when(den.isNull() | (den == 0), F.lit(default)).otherwise(q)
+    return q.cast(T.DecimalType(precision, places))
 
 
 def count_rate(num: str | Column, den: str | Column, places: int = 4) -> Column:
     """Rate of two counts, 0 when the denominator is 0 or NULL, as ``decimal(10, places)``."""
-    return ratio(as_decimal(num), as_decimal(den), places, default=0)
+    return ratio(as_decimal(num), as_decimal(den), places, default=0, den_scale=0)
 
 
 def mean(c: str | Column, places: int, precision: int = 38) -> Column:
     """Mean of the non-NULL values of a decimal column, exact, rounded half away from zero (an aggregate)."""
     c = col(c)
     n = F.count(c).cast(T.DecimalType(20, 0))
-    return F.round(F.when(n == 0, F.lit(None)).otherwise(F.sum(c) / n), places).cast(T.DecimalType(precision, places))
+    return round_div(F.sum(c), n, places).cast(T.DecimalType(precision, places))
 
 
 def int_mean(c: str | Column, places: int, precision: int = 10) -> Column:
@@ -80,7 +110,7 @@ def int_mean(c: str | Column, places: int, precision: int = 10) -> Column:
     c = col(c)
     total = F.sum(as_decimal(c, 20, 0))
     n = F.count(c).cast(T.DecimalType(20, 0))
-    return F.round(F.when(n == 0, F.lit(None)).otherwise(total / n), places).cast(T.DecimalType(precision, places))
+    return round_div(total, n, places).cast(T.DecimalType(precision, places))
 
 
 def line_amounts(gross: str | Column, discount: str | Column, tax: str | Column) -> tuple[Column, Column]:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.expressions import count_rate, days_between, safe_divide
+from ordermart.functions.expressions import count_rate, days_between, round_div
 
 ROLLUP_MEASURES = (
     "line_item_count",
@@ -139,15 +139,20 @@ def lineitems_enriched(
     ).drop("nation_id")
     part = parts.select("part_id", "part_name", "brand", "part_type", "retail_price")
     joined = lines.select(*LINE_COLUMNS).join(part, "part_id", "left").join(supp, "supplier_id", "left")
-    unit = safe_divide("gross_amount", "quantity")
+    qty, gross, retail = F.col("quantity"), F.col("gross_amount"), F.col("retail_price")
+    # The unit price is gross / quantity, taken as 0 when quantity is 0 or NULL;
+    # both outputs are rounded once, from the exact quotient.
+    no_qty = qty.isNull() | (qty == 0)
+    unit_price = F.when(no_qty, F.lit(0)).otherwise(round_div(gross, qty, 2, den_scale=2))
+    vs_retail = F.when(no_qty, retail).otherwise(round_div(retail * qty - gross, qty, 2, den_scale=2))
     return joined.select(
         *LINE_COLUMNS,
         "part_name",
         "brand",
         "part_type",
         "retail_price",
-        F.round(unit, 2).cast("decimal(12,2)").alias("actual_unit_price"),
-        F.round(F.col("retail_price") - unit, 2).cast("decimal(12,2)").alias("discount_vs_retail"),
+        unit_price.cast("decimal(12,2)").alias("actual_unit_price"),
+        vs_retail.cast("decimal(12,2)").alias("discount_vs_retail"),
         "supplier_name",
         "supplier_nation",
         "supplier_region",

@@ -1,24 +1,27 @@
 -- Per order id among the staged lines: counts, amount sums, ship dates, returned and late lines.
-WITH lines AS (
-    SELECT
-        l_orderkey AS order_id,
-        l_extendedprice AS gross_amount,
-        round(l_extendedprice * (1 - l_discount), 2) AS net_amount,
-        round(l_extendedprice * (1 - l_discount) * (1 + l_tax), 2) AS net_amount_with_tax,
-        l_returnflag AS return_flag,
-        l_shipdate AS ship_date,
-        CAST(date_diff('day', l_commitdate, l_receiptdate) AS INTEGER) AS days_late
+WITH stg_lineitems AS (
+    SELECT l_orderkey AS order_id, l_partkey AS part_id, l_suppkey AS supplier_id, l_linenumber AS line_number,
+           l_quantity AS quantity, l_extendedprice AS gross_amount, l_discount AS discount_rate, l_tax AS tax_rate,
+           CAST(round(l_extendedprice * (1 - l_discount), 2) AS DECIMAL(12, 2)) AS net_amount,
+           CAST(round(l_extendedprice * (1 - l_discount) * (1 + l_tax), 2) AS DECIMAL(12, 2)) AS net_amount_with_tax,
+           l_returnflag AS return_flag, l_linestatus AS line_status, l_shipdate AS ship_date,
+           l_commitdate AS commit_date, l_receiptdate AS receipt_date,
+           CAST(date_diff('day', l_shipdate, l_receiptdate) AS INTEGER) AS days_to_receive,
+           CAST(date_diff('day', l_commitdate, l_receiptdate) AS INTEGER) AS days_late,
+           l_shipinstruct AS ship_instructions, l_shipmode AS ship_mode, l_comment AS line_comment, loaded_at
     FROM order_lines
+),
+rollup AS (
+    SELECT order_id,
+           count(*) AS line_item_count,
+           CAST(sum(gross_amount) AS DECIMAL(22, 2)) AS total_gross_amount,
+           CAST(sum(net_amount) AS DECIMAL(22, 2)) AS total_net_amount,
+           CAST(sum(net_amount_with_tax) AS DECIMAL(22, 2)) AS total_net_amount_with_tax,
+           min(ship_date) AS first_ship_date,
+           max(ship_date) AS last_ship_date,
+           count(*) FILTER (WHERE return_flag = 'R') AS returned_line_count,
+           count(*) FILTER (WHERE days_late > 0) AS late_delivery_count
+    FROM stg_lineitems
+    GROUP BY order_id
 )
-SELECT
-    order_id,
-    count(*) AS line_item_count,
-    CAST(sum(gross_amount) AS DECIMAL(22, 2)) AS total_gross_amount,
-    CAST(sum(net_amount) AS DECIMAL(22, 2)) AS total_net_amount,
-    CAST(sum(net_amount_with_tax) AS DECIMAL(22, 2)) AS total_net_amount_with_tax,
-    min(ship_date) AS first_ship_date,
-    max(ship_date) AS last_ship_date,
-    count(*) FILTER (WHERE return_flag = 'R') AS returned_line_count,
-    count(*) FILTER (WHERE days_late > 0) AS late_delivery_count
-FROM lines
-GROUP BY order_id
+SELECT * FROM rollup
