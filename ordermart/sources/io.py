@@ -46,9 +46,30 @@ def schema_problems(df: DataFrame, table: SourceTable) -> list[str]:
     return problems
 
 
+_SCANS: dict[tuple, DataFrame] = {}
+
+
+def _version_of(spark: SparkSession, path: str) -> tuple:
+    """Modification time and length of a file or folder of files, to key cached scans."""
+    fs, p = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    if status.isDirectory():
+        summary = fs.getContentSummary(p)
+        return (status.getModificationTime(), summary.getLength(), summary.getFileCount())
+    return (status.getModificationTime(), status.getLen(), 1)
+
+
 def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The raw table as stored, without any check."""
-    return spark.read.parquet(source_path(location, name))
+    """The raw table as stored, without any check.
+
+    Resolving a Parquet scan lists files and reads a footer on the driver;
+    the resolved DataFrame is reused while the files stay the same.
+    """
+    path = source_path(location, name)
+    key = (id(spark), path, _version_of(spark, path))
+    if key not in _SCANS:
+        _SCANS[key] = spark.read.parquet(path)
+    return _SCANS[key]
 
 
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
