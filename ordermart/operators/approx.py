@@ -89,31 +89,48 @@ def _rows_past(bound: float, n: int) -> int:
     return r
 
 
-def approx_quintile_scores(df: DataFrame, column: str, out: str, accuracy: int = 10_000) -> DataFrame:
-    """Quintile score of ``column`` (ascending, NULL first) from approximate cut points.
-
-    With n rows of which k are NULL, the exact score exceeds s exactly when
-    more than b_s (n - 1) rows lie strictly before the value.  That count is
-    reached when the value is greater than the m_s-th smallest value,
-    m_s = floor(b_s (n - 1)) + 1; among non-NULL values that is the
-    (m_s - k)-th smallest, taken from a quantile summary.  A wrong side of a
-    cut can only happen within the summary's rank error of it, so each score
+def approx_quintile_scores(df: DataFrame, columns: dict[str, str], accuracy: int = 10_000) -> DataFrame:
+    """Quintile scores of several columns (ascending, NULL first) from approximate cut points.
+
+    ``columns`` maps each input column to its score column.  With n rows of
+    which k are NULL, the exact score exceeds s exactly when more than
+    b_s (n - 1) rows lie strictly before the value.  That count is reached when
+    the value is greater than the m_s-th smallest value, m_s the smallest count
+    with m_s / (n - 1) > b_s; among non-NULL values that is the (m_s - k)-th
+    smallest, read from a quantile summary.  A value can only land on the
+    wrong side of a cut within the summary's rank error of it, so each score
     equals the score of a rank within that error of the exact one, and equal
-    values always get equal scores.
+    values always get equal scores.  Two aggregations cover all columns:
+    counts, then every cut point.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.count(column).alias("nn")).first()
-    n, nn = stats["n"], stats["nn"]
-    k = n - nn
-    if n <= 1 or nn == 0:
-        return df.withColumn(out, F.lit(1))
-    # Rank among non-NULL values of each cut; 0 means every non-NULL value is past it.
-    ranks = [max(_rows_past(b, n) - k, 0) for b in QUINTILE_BOUNDS]
-    # Half a rank below the target, so rounding up inside the summary lands on it.
-    levels = [(r - 0.5) / nn for r in ranks if r > 0]
-    cuts = iter(df.agg(F.percentile_approx(column, levels, accuracy).alias("c")).first()["c"] if levels else [])
-    v = F.col(column)
-    score: Column = F.lit(1)
-    for r in ranks:
-        above = F.lit(True) if r == 0 else v > F.lit(next(cuts))
-        score = score + F.when(v.isNotNull() & above, 1).otherwise(0)
-    return df.withColumn(out, score.cast("int"))
+    names = list(columns)
+    stats = df.agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count(c).alias(f"_nn{i}") for i, c in enumerate(names)]
+    ).first()
+    n = stats["_n"]
+    plans = {}
+    for i, c in enumerate(names):
+        nn = stats[f"_nn{i}"]
+        if n <= 1 or nn == 0:
+            plans[c] = None
+            continue
+        # Rank among non-NULL values of each cut; 0 means every non-NULL value is past it.
+        ranks = [max(_rows_past(b, n) - (n - nn), 0) for b in QUINTILE_BOUNDS]
+        # Half a rank below the target, so rounding up inside the summary lands on it.
+        plans[c] = (ranks, [(r - 0.5) / nn for r in ranks if r > 0])
+    wanted = [(i, c) for i, c in enumerate(names) if plans[c] and plans[c][1]]
+    cuts = {}
+    if wanted:
+        row = df.agg(*[F.percentile_approx(c, plans[c][1], accuracy).alias(f"_c{i}") for i, c in wanted]).first()
+        cuts = {c: list(row[f"_c{i}"]) for i, c in wanted}
+    out = df
+    for c, score_name in columns.items():
+        v = F.col(c)
+        score: Column = F.lit(1)
+        if plans[c] is not None:
+            values = iter(cuts.get(c, []))
+            for r in plans[c][0]:
+                above = F.lit(True) if r == 0 else v > F.lit(next(values))
+                score = score + F.when(v.isNotNull() & above, 1).otherwise(0)
+        out = out.withColumn(score_name, score.cast("int"))
+    return out

@@ -57,9 +57,10 @@ def approx_rfm_scores(spark: SparkSession, location: str, as_of=None) -> DataFra
     m = Models(spark, location)
     as_of = as_date(as_of) if as_of is not None else latest_order_date(m.staged.orders)
     mc = m.mart_customers.select("customer_id", "last_order_date", "total_orders", "lifetime_revenue")
-    scored = A.approx_quintile_scores(mc, "last_order_date", "recency_score")
-    scored = A.approx_quintile_scores(scored, "total_orders", "frequency_score")
-    scored = A.approx_quintile_scores(scored, "lifetime_revenue", "monetary_score")
+    scored = A.approx_quintile_scores(
+        mc,
+        {"last_order_date": "recency_score", "total_orders": "frequency_score", "lifetime_revenue": "monetary_score"},
+    )
     total = (F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")).cast("int")
     return scored.select(
         "customer_id",

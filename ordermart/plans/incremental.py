@@ -21,6 +21,7 @@ changes nothing, and a stopped run resumes from the last committed cutoff.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,41 +67,54 @@ def full_build(spark: SparkSession, location: str, cutoff) -> dict[str, DataFram
     return {"mart_orders": mo, "mart_customers": marts.mart_customers(mo)}
 
 
+def _keep(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
 def apply_loads(
     state: dict[str, DataFrame] | None,
     new_headers: DataFrame,
     new_lines: DataFrame,
     dims: Dimensions,
+    store: Callable[[str, DataFrame], DataFrame] = _keep,
 ) -> dict[str, DataFrame]:
-    """Fold new header and line loads into the state; returns the four new tables."""
+    """Fold new header and line loads into the state; returns the four new tables.
+
+    ``store(name, df)`` is called on each table as soon as it is built and its
+    result is used by the tables built after it; a committing caller stores
+    the table and returns it read back, which cuts the lineage between steps.
+    """
     if state is None:
-        headers = _latest(new_headers, HEADER_KEY)
-        lines = _latest(new_lines, LINE_KEY)
-        mo = order_rows(headers, lines, dims)
-        return {"headers": headers, "lines": lines, "mart_orders": mo, "mart_customers": marts.mart_customers(mo)}
+        headers = store("headers", _latest(new_headers, HEADER_KEY))
+        lines = store("lines", _latest(new_lines, LINE_KEY))
+        mo = store("mart_orders", order_rows(headers, lines, dims))
+        mc = store("mart_customers", marts.mart_customers(mo))
+        return {"headers": headers, "lines": lines, "mart_orders": mo, "mart_customers": mc}
 
-    headers = _latest(state["headers"].unionByName(new_headers), HEADER_KEY)
-    lines = _latest(state["lines"].unionByName(new_lines), LINE_KEY)
     touched = (
         new_headers.select(F.col("o_orderkey").alias("order_id"))
         .unionByName(new_lines.select(F.col("l_orderkey").alias("order_id")))
         .distinct()
     )
+    headers = store("headers", _latest(state["headers"].unionByName(new_headers), HEADER_KEY))
+    lines = store("lines", _latest(state["lines"].unionByName(new_lines), LINE_KEY))
     touched_headers = headers.join(touched.withColumnRenamed("order_id", "o_orderkey"), "o_orderkey", "left_semi")
     touched_lines = lines.join(touched.withColumnRenamed("order_id", "l_orderkey"), "l_orderkey", "left_semi")
     fresh_orders = order_rows(touched_headers, touched_lines, dims)
     old_orders = state["mart_orders"]
-    mo = old_orders.join(touched, "order_id", "left_anti").unionByName(fresh_orders)
+    mo = store("mart_orders", old_orders.join(touched, "order_id", "left_anti").unionByName(fresh_orders))
 
     moved = (
         old_orders.join(touched, "order_id", "left_semi")
         .select("customer_id")
-        .unionByName(fresh_orders.select("customer_id"))
+        .unionByName(mo.join(touched, "order_id", "left_semi").select("customer_id"))
         .where(F.col("customer_id").isNotNull())
         .distinct()
     )
     fresh_customers = marts.mart_customers(mo.join(moved, "customer_id", "left_semi"))
-    mc = state["mart_customers"].join(moved, "customer_id", "left_anti").unionByName(fresh_customers)
+    mc = store(
+        "mart_customers", state["mart_customers"].join(moved, "customer_id", "left_anti").unionByName(fresh_customers)
+    )
     return {"headers": headers, "lines": lines, "mart_orders": mo, "mart_customers": mc}
 
 
@@ -135,8 +149,9 @@ def run_to_cutoff(spark: SparkSession, location: str, cutoff=None, workdir: str
         window = window & (F.col("loaded_at") > F.lit(previous).cast("timestamp_ntz"))
     new_headers = read_source(spark, location, "order_headers").where(window)
     new_lines = read_source(spark, location, "order_lines").where(window)
-    updated = apply_loads(read_state(table), new_headers, new_lines, Dimensions(spark, location))
-    return table.commit_many(updated, {"cutoff": cutoff.isoformat()})
+    staged = table.stage()
+    apply_loads(read_state(table), new_headers, new_lines, Dimensions(spark, location), staged.write)
+    return staged.publish({"cutoff": cutoff.isoformat()})
 
 
 def incremental_mart_orders(spark: SparkSession, location: str, cutoff=None, workdir: str | None = None) -> DataFrame:

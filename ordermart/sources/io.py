@@ -199,11 +199,14 @@ class VersionedTable:
 
     def commit_many(self, frames: dict[str, DataFrame], meta: dict | None = None) -> dict[str, DataFrame]:
         """Write several tables as one version; they become visible together."""
-        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        staged = self.stage()
         for name, df in frames.items():
-            df.write.mode("errorifexists").parquet(f"{self.root}/{version}/{name}")
-        self._publish({"version": version, "meta": meta or {}, "tables": sorted(frames)})
-        return {name: self.read_part(name) for name in frames}
+            staged.write(name, df)
+        return staged.publish(meta)
+
+    def stage(self) -> StagedVersion:
+        """Start a version whose tables are written one by one and published together."""
+        return StagedVersion(self)
 
     def read_part(self, name: str) -> DataFrame:
         """One table of a version written by :meth:`commit_many`."""
@@ -220,6 +223,30 @@ class VersionedTable:
         self._publish({**state, "meta": meta})
 
 
+class StagedVersion:
+    """Tables of one unpublished version.
+
+    ``write`` stores a table and returns it read back, so a table built from
+    an earlier one starts from stored files instead of recomputing its plan;
+    ``publish`` makes them all visible at once.
+    """
+
+    def __init__(self, table: VersionedTable):
+        self.table = table
+        self.version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        self.names: list[str] = []
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.table.root}/{self.version}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        self.names.append(name)
+        return self.table.spark.read.parquet(path)
+
+    def publish(self, meta: dict | None = None) -> dict[str, DataFrame]:
+        self.table._publish({"version": self.version, "meta": meta or {}, "tables": sorted(self.names)})
+        return {name: self.table.read_part(name) for name in self.names}
+
+
 def publish_table(df: DataFrame, root: str, name: str, meta: dict | None = None) -> DataFrame:
     """Replace the mart ``name`` under ``root`` in full and return it as read back."""
     return VersionedTable(df.sparkSession, f"{root.rstrip('/')}/{name}").commit(df, meta)

@@ -73,14 +73,16 @@ def merge_batches(
     stream: DataFrame,
     root: str,
     meta_key: str,
-    apply: Callable[[DataFrame, VersionedTable], dict],
+    apply: Callable[[DataFrame, VersionedTable, Callable[[str, DataFrame], DataFrame]], None],
     output_mode: str = "append",
 ) -> VersionedTable:
-    """Run ``apply(batch, table)`` per micro-batch and commit its tables with the batch id.
+    """Run ``apply(batch, table, store)`` per micro-batch and commit what it stores with the batch id.
 
-    A batch id at or below the committed one is skipped, so a batch replayed
-    after a failure is applied once.  With ``output_mode='update'`` each batch
-    of an aggregation carries the groups it changed.
+    ``store(name, df)`` writes a table of the new version and returns it read
+    back; the version is published after ``apply`` returns.  A batch id at or
+    below the committed one is skipped, so a batch replayed after a failure is
+    applied once.  With ``output_mode='update'`` each batch of an aggregation
+    carries the groups it changed.
     """
     spark = stream.sparkSession
     table = VersionedTable(spark, f"{root}/table")
@@ -89,10 +91,11 @@ def merge_batches(
         done = table.meta().get(meta_key, -1)
         if batch_id <= done:
             return
-        frames = apply(batch, table)
+        staged = table.stage()
+        apply(batch, table, staged.write)
         meta = dict(table.meta())
         meta[meta_key] = batch_id
-        table.commit_many(frames, meta)
+        staged.publish(meta)
 
     run_available(
         stream.writeStream.outputMode(output_mode)
@@ -148,9 +151,9 @@ def daily_supplier_loads(spark: SparkSession, location: str, workdir: str | None
     )
     shaped = daily.select(F.to_date("_day").alias("load_day"), "l_suppkey", "lines", "net_value")
 
-    def apply(batch: DataFrame, table: VersionedTable) -> dict:
+    def apply(batch: DataFrame, table: VersionedTable, store) -> None:
         old = table.read_part("daily") if table.exists() else None
-        return {"daily": _merge_keyed(old, batch, ["load_day", "l_suppkey"])}
+        store("daily", _merge_keyed(old, batch, ["load_day", "l_suppkey"]))
 
     run = merge_batches(shaped, root, "batch", apply, "update")
     return run.read_part("daily")
@@ -209,8 +212,8 @@ def stream_quality_counts(spark: SparkSession, location: str, workdir: str | Non
             ).alias("r")
         ).select("r.*")
 
-        def apply(batch: DataFrame, table: VersionedTable) -> dict:
-            return {"counts": batch}
+        def apply(batch: DataFrame, table: VersionedTable, store) -> None:
+            store("counts", batch)
 
         parts.append(merge_batches(stacked, root, "batch", apply, "update").read_part("counts"))
     out = parts[0]
@@ -224,16 +227,16 @@ def stream_order_rollup(spark: SparkSession, location: str, workdir: str | None
     root = stream_root(spark, location, "order_rollup", workdir)
     keys = ["l_orderkey", "l_linenumber"]
 
-    def apply(batch: DataFrame, table: VersionedTable) -> dict:
+    def apply(batch: DataFrame, table: VersionedTable, store) -> None:
         state = table.exists()
         old_lines = table.read_part("lines") if state else None
         merged = batch if old_lines is None else old_lines.unionByName(batch)
         touched = batch.select(F.col("l_orderkey").alias("order_id")).distinct()
-        lines = latest_per_key(merged, keys, [F.col("loaded_at").desc()])
+        lines = store("lines", latest_per_key(merged, keys, [F.col("loaded_at").desc()]))
         touched_lines = lines.join(touched.withColumnRenamed("order_id", "l_orderkey"), "l_orderkey", "left_semi")
         fresh = enrich.order_line_rollup(stage_lineitems(touched_lines))
         old_rollup = table.read_part("rollup") if state else None
-        return {"lines": lines, "rollup": _merge_keyed(old_rollup, fresh, ["order_id"])}
+        store("rollup", _merge_keyed(old_rollup, fresh, ["order_id"]))
 
     return merge_batches(read_stream(spark, location, "order_lines"), root, "batch", apply).read_part("rollup")
 
@@ -247,18 +250,19 @@ def stream_snapshot_orders(spark: SparkSession, location: str, workdir: str | No
     """
     root = stream_root(spark, location, "snapshot_orders", workdir)
 
-    def apply(batch: DataFrame, table: VersionedTable) -> dict:
+    def apply(batch: DataFrame, table: VersionedTable, store) -> None:
         fresh_rows = H.stage_updates(batch)
         H.validate_batches(fresh_rows)
         state = table.exists()
         old_rows = table.read_part("rows") if state else None
-        rows = fresh_rows if old_rows is None else old_rows.unionByName(fresh_rows).dropDuplicates()
-        H.validate_batches(rows)
+        merged = fresh_rows if old_rows is None else old_rows.unionByName(fresh_rows).dropDuplicates()
+        H.validate_batches(merged)
+        rows = store("rows", merged)
         touched = fresh_rows.select("order_id").distinct()
         rebuilt = H.versions_from_rows(rows.join(touched, "order_id", "left_semi"))
         old_history = table.read_part("history") if state else None
         history = rebuilt if old_history is None else old_history.join(touched, "order_id", "left_anti").unionByName(rebuilt)
-        return {"rows": rows, "history": history}
+        store("history", history)
 
     return merge_batches(read_stream(spark, location, "order_updates"), root, "batch", apply).read_part("history")
 
@@ -275,9 +279,9 @@ def stream_monthly_revenue(spark: SparkSession, location: str, workdir: str | No
     empty_headers = read_source(spark, location, "order_headers").limit(0)
     empty_lines = read_source(spark, location, "order_lines").limit(0)
 
-    def step(new_headers: DataFrame, new_lines: DataFrame, table: VersionedTable) -> dict:
+    def step(new_headers: DataFrame, new_lines: DataFrame, table: VersionedTable, store) -> None:
         state = I.read_state(table) if table.exists() else None
-        updated = I.apply_loads(state, new_headers, new_lines, dims)
+        updated = I.apply_loads(state, new_headers, new_lines, dims, store)
         touched = (
             new_headers.select(F.col("o_orderkey").alias("order_id"))
             .unionByName(new_lines.select(F.col("l_orderkey").alias("order_id")))
@@ -293,13 +297,18 @@ def stream_monthly_revenue(spark: SparkSession, location: str, workdir: str | No
         old = table.read_part("monthly") if state is not None else None
         if old is not None:
             old = old.join(months, old["order_month"].eqNullSafe(months["order_month"]), "left_anti")
-        updated["monthly"] = fresh if old is None else old.unionByName(fresh)
-        return updated
+        store("monthly", fresh if old is None else old.unionByName(fresh))
 
     table = merge_batches(
-        read_stream(spark, location, "order_headers"), root, "headers_batch", lambda b, t: step(b, empty_lines, t)
+        read_stream(spark, location, "order_headers"),
+        root,
+        "headers_batch",
+        lambda b, t, store: step(b, empty_lines, t, store),
     )
     table = merge_batches(
-        read_stream(spark, location, "order_lines"), root, "lines_batch", lambda b, t: step(empty_headers, b, t)
+        read_stream(spark, location, "order_lines"),
+        root,
+        "lines_batch",
+        lambda b, t, store: step(empty_headers, b, t, store),
     )
     return table.read_part("monthly")
