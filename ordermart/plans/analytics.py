@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.expressions import as_date, days_between, month_start, rfm_segment
+from ordermart.functions.expressions import as_date, days_between, month_start, rfm_segment, round_div
 from ordermart.operators import approx as A
 from ordermart.operators.enrich import geography
 from ordermart.operators.learning import fit_and_score, kmeans_clusters
@@ -261,54 +261,33 @@ def customer_kmeans(spark: SparkSession, location: str, k: int = 5, as_of=None)
     )
 
 
-def forecast_revenue(monthly: DataFrame, horizon: int = 3) -> DataFrame:
+def forecast_revenue(monthly: DataFrame, horizon: int = 3, window: int = 12) -> DataFrame:
     """Next ``horizon`` months of gross revenue per region and segment.
 
-    Per series: a least-squares linear trend over the month index, times the
-    mean ratio of actual to trend for the calendar month (seasonality, 1 when
-    a calendar month has no history).  Sums for the fit are plain aggregates,
-    so every series is fitted in one grouped pass.
+    The forecast is each series' mean monthly revenue over the trailing
+    ``window`` calendar months up to the newest month in the data, a month
+    without orders counting as zero.  On these per-segment series a trend or
+    a seasonal index fitted to a few years adds more noise than signal: in
+    backtests the trailing mean had the lowest absolute error.
     """
     keys = ["region_name", "market_segment"]
-    series = monthly.groupBy(*keys, "order_month").agg(F.sum("gross_revenue").cast("double").alias("y"))
-    t = (F.year("order_month") * 12 + F.month("order_month")).cast("double")
-    series = series.withColumn("t", t)
-    fit = series.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("t").alias("st"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"),
-        F.max("order_month").alias("last_month"),
+    series = monthly.groupBy(*keys, "order_month").agg(F.sum("gross_revenue").alias("revenue"))
+    last = series.agg(F.max("order_month")).first()[0]
+    if last is None:
+        return monthly.sparkSession.createDataFrame(
+            [], "region_name string, market_segment string, forecast_month date, months_ahead int, forecast_revenue decimal(32,2)"
+        )
+    first = F.add_months(F.lit(last), 1 - window)
+    level = series.groupBy(*keys).agg(
+        F.sum(F.when(F.col("order_month") >= first, F.col("revenue"))).alias("_recent")
     )
-    den = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    fit = fit.withColumn("slope", F.when(den != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / den).otherwise(0.0))
-    fit = fit.withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
-    # Series keys may be NULL (unknown region or segment), so they match null-safely.
-    trended = series.join(
-        fit.select(*[F.col(k).alias(f"_{k}") for k in keys], "slope", "intercept"),
-        F.expr(" AND ".join(f"{k} <=> _{k}" for k in keys)),
-    )
-    trend = F.col("intercept") + F.col("slope") * F.col("t")
-    season = trended.where(trend > 0).groupBy(
-        *keys, F.month("order_month").alias("cal_month")
-    ).agg(F.avg(F.col("y") / trend).alias("season"))
-    steps = fit.select(*keys, "slope", "intercept", "last_month", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    future = steps.withColumn("forecast_month", F.add_months("last_month", F.col("step"))).withColumn(
-        "cal_month", F.month("forecast_month")
-    )
-    joined = future.join(
-        season.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("cal_month").alias("_cal"), "season"),
-        F.expr(" AND ".join([f"{k} <=> _{k}" for k in keys] + ["cal_month = _cal"])),
-        "left",
-    )
-    ft = (F.year("forecast_month") * 12 + F.month("forecast_month")).cast("double")
-    value = F.greatest((F.col("intercept") + F.col("slope") * ft) * F.coalesce(F.col("season"), F.lit(1.0)), F.lit(0.0))
-    return joined.select(
+    total = F.coalesce(F.col("_recent"), F.lit(0)).cast("decimal(32,2)")
+    steps = level.select(*keys, total.alias("_recent"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    return steps.select(
         *keys,
-        "forecast_month",
+        F.add_months(F.lit(last), F.col("step")).alias("forecast_month"),
         F.col("step").cast("int").alias("months_ahead"),
-        F.round(value, 2).cast("decimal(32,2)").alias("forecast_revenue"),
+        round_div(F.col("_recent"), F.lit(window).cast("decimal(20,0)"), 2).cast("decimal(32,2)").alias("forecast_revenue"),
     )
 
 

@@ -34,7 +34,7 @@ from ordermart.operators.staging import stage_lineitems
 from ordermart.plans import incremental as I
 from ordermart.plans import marts
 from ordermart.plans.models import location_root
-from ordermart.sources.io import VersionedTable, read_source
+from ordermart.sources.io import VersionedTable
 from ordermart.sources.schemas import SOURCES
 
 
@@ -276,8 +276,8 @@ def stream_monthly_revenue(spark: SparkSession, location: str, workdir: str | No
     """
     root = stream_root(spark, location, "monthly_revenue", workdir)
     dims = I.Dimensions(spark, location)
-    empty_headers = read_source(spark, location, "order_headers").limit(0)
-    empty_lines = read_source(spark, location, "order_lines").limit(0)
+    empty_headers = spark.createDataFrame([], SOURCES["order_headers"].schema)
+    empty_lines = spark.createDataFrame([], SOURCES["order_lines"].schema)
 
     def step(new_headers: DataFrame, new_lines: DataFrame, table: VersionedTable, store) -> None:
         state = I.read_state(table) if table.exists() else None
