@@ -108,7 +108,7 @@ def churn_features(orders: DataFrame, customers: DataFrame, geo: DataFrame, cuto
     )
     attrs = (
         customers.select("customer_id", "market_segment", "nation_id")
-        .dropDuplicates(["customer_id"])
+        .distinct()
         .join(F.broadcast(geo), "nation_id", "left")
         .drop("nation_id")
     )
@@ -154,21 +154,47 @@ def churn_propensity(spark: SparkSession, location: str, cutoff="2025-01-01") ->
 
 
 def _line_context(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    parts = read_source(spark, location, "catalog_parts").dropDuplicates(["p_partkey"]).select(
-        "p_partkey", "p_brand", "p_type", "p_size", "p_container", "p_retailprice", "p_mfgr"
-    )
-    suppliers = read_source(spark, location, "supply_firms").dropDuplicates(["s_suppkey"]).select(
-        "s_suppkey", "s_nationkey", "s_acctbal"
+    # Rows sharing a part or supplier key are exact copies, so a distinct over
+    # the selected columns leaves one row per key (and stays a hash aggregate).
+    parts = (
+        read_source(spark, location, "catalog_parts")
+        .select("p_partkey", "p_brand", "p_type", "p_size", "p_container", "p_retailprice", "p_mfgr")
+        .distinct()
     )
+    suppliers = read_source(spark, location, "supply_firms").select("s_suppkey", "s_nationkey", "s_acctbal").distinct()
     orders = latest_per_key(
         read_source(spark, location, "order_headers"), ["o_orderkey"], [F.col("loaded_at").desc()]
     ).select("o_orderkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority", "o_shippriority")
     return parts, suppliers, orders
 
 
+LINE_INPUTS = (
+    "l_orderkey",
+    "l_partkey",
+    "l_suppkey",
+    "l_linenumber",
+    "l_quantity",
+    "l_extendedprice",
+    "l_discount",
+    "l_tax",
+    "l_returnflag",
+    "l_shipdate",
+    "l_commitdate",
+    "l_receiptdate",
+    "l_shipinstruct",
+    "l_shipmode",
+    "loaded_at",
+)
+
+
 def _distinct_lines(spark: SparkSession, location: str) -> DataFrame:
-    # Rows equal in order, line number and load time are identical copies.
-    return read_source(spark, location, "order_lines").dropDuplicates(["l_orderkey", "l_linenumber", "loaded_at"])
+    """Distinct line loads, narrowed to the columns the models read.
+
+    Rows equal in order, line number and load time are identical copies, so a
+    distinct over these columns keeps one row per load (a hash aggregate that
+    does not shuffle the free-text comment).
+    """
+    return read_source(spark, location, "order_lines").select(*LINE_INPUTS).distinct()
 
 
 LINE_NUMERIC = [
