@@ -55,6 +55,18 @@ def validate_batches(updates: DataFrame) -> None:
         )
 
 
+def reject_conflicts(known: DataFrame, fresh: DataFrame, key: list[str]) -> None:
+    """Raise if a fresh row disagrees with a known row of the same key (NULL-safe, all columns)."""
+    others = [c for c in fresh.columns if c not in key]
+    renamed = known.select(*key, *[F.col(c).alias(f"_known_{c}") for c in others])
+    differs = None
+    for c in others:
+        d = ~F.col(c).eqNullSafe(F.col(f"_known_{c}"))
+        differs = d if differs is None else differs | d
+    if differs is not None and fresh.join(renamed, key).where(differs).limit(1).count():
+        raise BatchError("a row disagrees with a row already applied for the same order and extract")
+
+
 def _changed(prev: str, cur: str) -> Column:
     return ~F.col(prev).eqNullSafe(F.col(cur))
 

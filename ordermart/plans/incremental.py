@@ -67,6 +67,21 @@ def full_build(spark: SparkSession, location: str, cutoff) -> dict[str, DataFram
     return {"mart_orders": mo, "mart_customers": marts.mart_customers(mo)}
 
 
+def upsert_latest(state: DataFrame | None, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Latest load per key after adding ``new`` to ``state`` (which holds one row per key).
+
+    Only keys present in ``new`` are re-ranked; the rest of the state passes
+    through an anti join, so the shuffle and sort cover the delta, not the
+    whole table.
+    """
+    if state is None:
+        return _latest(new, keys)
+    touched = new.select(*keys).distinct()
+    kept = state.join(touched, keys, "left_anti")
+    changed = _latest(state.join(touched, keys, "left_semi").unionByName(new), keys)
+    return kept.unionByName(changed)
+
+
 def _keep(name: str, df: DataFrame) -> DataFrame:
     return df
 
@@ -96,8 +111,8 @@ def apply_loads(
         .unionByName(new_lines.select(F.col("l_orderkey").alias("order_id")))
         .distinct()
     )
-    headers = store("headers", _latest(state["headers"].unionByName(new_headers), HEADER_KEY))
-    lines = store("lines", _latest(state["lines"].unionByName(new_lines), LINE_KEY))
+    headers = store("headers", upsert_latest(state["headers"], new_headers, HEADER_KEY))
+    lines = store("lines", upsert_latest(state["lines"], new_lines, LINE_KEY))
     touched_headers = headers.join(touched.withColumnRenamed("order_id", "o_orderkey"), "o_orderkey", "left_semi")
     touched_lines = lines.join(touched.withColumnRenamed("order_id", "l_orderkey"), "l_orderkey", "left_semi")
     fresh_orders = order_rows(touched_headers, touched_lines, dims)

@@ -13,7 +13,7 @@ Sinks are exactly-once:
   commit records the batch id, so a batch replayed after a failure is
   skipped.
 
-No job uses a watermark to drop data: the contracts forbid losing late rows.
+No job uses a watermark to drop data: a row of any lateness must still count.
 State that must outlive a batch (seen keys, latest line versions, change
 rows) is either Spark's state store or the committed table itself.
 """
@@ -29,7 +29,6 @@ from ordermart.functions.expressions import MARKET_SEGMENTS, ORDER_STATUSES, RET
 from ordermart.operators import enrich
 from ordermart.operators import history as H
 from ordermart.operators.quality import out_of_range
-from ordermart.operators.ranking import latest_per_key
 from ordermart.operators.staging import stage_lineitems
 from ordermart.plans import incremental as I
 from ordermart.plans import marts
@@ -230,9 +229,8 @@ def stream_order_rollup(spark: SparkSession, location: str, workdir: str | None
     def apply(batch: DataFrame, table: VersionedTable, store) -> None:
         state = table.exists()
         old_lines = table.read_part("lines") if state else None
-        merged = batch if old_lines is None else old_lines.unionByName(batch)
         touched = batch.select(F.col("l_orderkey").alias("order_id")).distinct()
-        lines = store("lines", latest_per_key(merged, keys, [F.col("loaded_at").desc()]))
+        lines = store("lines", I.upsert_latest(old_lines, batch, keys))
         touched_lines = lines.join(touched.withColumnRenamed("order_id", "l_orderkey"), "l_orderkey", "left_semi")
         fresh = enrich.order_line_rollup(stage_lineitems(touched_lines))
         old_rollup = table.read_part("rollup") if state else None
@@ -255,9 +253,12 @@ def stream_snapshot_orders(spark: SparkSession, location: str, workdir: str | No
         H.validate_batches(fresh_rows)
         state = table.exists()
         old_rows = table.read_part("rows") if state else None
-        merged = fresh_rows if old_rows is None else old_rows.unionByName(fresh_rows).dropDuplicates()
-        H.validate_batches(merged)
-        rows = store("rows", merged)
+        if old_rows is None:
+            rows = store("rows", fresh_rows)
+        else:
+            key = ["order_id", "extracted_at"]
+            H.reject_conflicts(old_rows, fresh_rows, key)
+            rows = store("rows", old_rows.unionByName(fresh_rows.join(old_rows.select(*key), key, "left_anti")))
         touched = fresh_rows.select("order_id").distinct()
         rebuilt = H.versions_from_rows(rows.join(touched, "order_id", "left_semi"))
         old_history = table.read_part("history") if state else None
