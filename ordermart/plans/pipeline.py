@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ordermart.functions.expressions import as_date
-from ordermart.operators.staging import load_staged
 from ordermart.plans import marts
 from ordermart.plans.checks import run_rules
 from ordermart.plans.models import Models, latest_order_date, location_root
@@ -69,11 +69,19 @@ class Warehouse:
             self.build_staging()
         m = self.models
         as_of = as_date(as_of) if as_of is not None else latest_order_date(m.staged.orders)
-        stored = {
-            "mart_orders": self.table("mart_orders").commit(m.mart_orders),
-            "mart_customers": self.table("mart_customers").commit(m.mart_customers),
-            "mart_revenue_by_month": self.table("mart_revenue_by_month").commit(m.mart_revenue_by_month),
-        }
+        # Three marts read the enriched orders: keep them for this build only
+        # (lost blocks are recomputed from lineage), instead of joining three times.
+        enriched = m.orders_enriched.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            stored = {
+                "mart_orders": self.table("mart_orders").commit(marts.mart_orders(enriched)),
+                "mart_customers": self.table("mart_customers").commit(marts.mart_customers(enriched)),
+                "mart_revenue_by_month": self.table("mart_revenue_by_month").commit(
+                    marts.mart_revenue_by_month(enriched)
+                ),
+            }
+        finally:
+            enriched.unpersist()
         rfm = marts.mart_customers_rfm(stored["mart_customers"], as_of)
         stored["mart_customers_rfm"] = self.table("mart_customers_rfm").commit(rfm)
         return stored
@@ -165,6 +173,3 @@ def daily_refresh(
     report.append(("snapshot", "pass", None))
     return spark.createDataFrame(report, REFRESH_SCHEMA)
 
-
-def staged_only(spark: SparkSession, location: str):
-    return load_staged(spark, location)

@@ -17,6 +17,7 @@ from ordermart.functions.expressions import (
     TIER_DEFAULT,
     TIER_THRESHOLDS,
     as_date,
+    as_decimal,
     count_rate,
     days_between,
     int_mean,
@@ -399,6 +400,37 @@ def supplier_performance(lines_enriched: DataFrame) -> DataFrame:
     )
 
 
+def supplier_lateness_trend(lines: DataFrame, margin: float = 0.10) -> DataFrame:
+    """Per supplier and ship month: late rate against the supplier's rate over the twelve months before.
+
+    Lines are aggregated to (supplier, month) first, so the trailing window
+    runs over at most one row per calendar month of each supplier, however
+    many lines a supplier ships.  ``slipping`` marks months whose late rate
+    exceeds the trailing rate by more than ``margin``.
+    """
+    monthly = lines.groupBy("supplier_id", month_start("ship_date").alias("ship_month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("days_late") > 0).alias("late")
+    )
+    index = F.year("ship_month") * 12 + F.month("ship_month")
+    prior = Window.partitionBy("supplier_id").orderBy(index).rangeBetween(-12, -1)
+    trended = monthly.withColumn("prior_lines", F.coalesce(F.sum("lines").over(prior), F.lit(0))).withColumn(
+        "prior_late", F.coalesce(F.sum("late").over(prior), F.lit(0))
+    )
+    late_rate = count_rate("late", "lines")
+    prior_rate = ratio(as_decimal("prior_late"), as_decimal("prior_lines"), 4, den_scale=0)
+    return trended.select(
+        "supplier_id",
+        "ship_month",
+        "lines",
+        "late",
+        late_rate.alias("late_rate"),
+        F.col("prior_lines").cast("bigint").alias("prior_lines"),
+        F.col("prior_late").cast("bigint").alias("prior_late"),
+        prior_rate.alias("prior_late_rate"),
+        F.coalesce(late_rate - prior_rate > F.lit(margin), F.lit(False)).alias("slipping"),
+    )
+
+
 def ship_mode_lateness(lines: DataFrame) -> DataFrame:
     """Late, on-time and early deliveries and transit time by ship mode and ship year."""
     d = F.col("days_late")
@@ -552,6 +584,10 @@ def ship_mode_lateness_job(spark: SparkSession, location: str) -> DataFrame:
     return ship_mode_lateness(Models(spark, location).staged.lineitems)
 
 
+def supplier_lateness_trend_job(spark: SparkSession, location: str, margin: float = 0.10) -> DataFrame:
+    return supplier_lateness_trend(Models(spark, location).staged.lineitems, margin)
+
+
 def brand_revenue_by_region_job(spark: SparkSession, location: str) -> DataFrame:
     return brand_revenue_by_region(Models(spark, location).lineitems_enriched)
 

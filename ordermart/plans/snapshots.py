@@ -56,7 +56,13 @@ def snapshot_orders(spark: SparkSession, location: str, workdir: str | None = No
 
 
 def orders_history(spark: SparkSession, location: str, workdir: str | None = None) -> DataFrame:
-    return snapshot_orders(spark, location, workdir)
+    """The stored order history as readers see it, one row per version.
+
+    Reads the committed history without applying anything; when no run has
+    stored it yet, the extracts are applied first.
+    """
+    table = history_table(spark, location, workdir)
+    return table.read() if table.exists() else snapshot_orders(spark, location, workdir)
 
 
 def history_as_of(spark: SparkSession, location: str, at=None, workdir: str | None = None) -> DataFrame:

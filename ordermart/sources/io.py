@@ -19,7 +19,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart.sources.schemas import SOURCES, SourceTable
 
@@ -253,15 +252,17 @@ def publish_table(df: DataFrame, root: str, name: str, meta: dict | None = None)
 
 
 def work_root(spark: SparkSession, workdir: str | None = None) -> str:
-    """Where jobs keep state: the argument, else the cluster's checkpoint folder."""
+    """Where jobs keep state: the argument, else the cluster's checkpoint folder.
+
+    ``spark.checkpoint.dir`` names a shared folder every node can reach; a
+    folder set with ``SparkContext.setCheckpointDir`` is used when that
+    setting is absent.
+    """
     if workdir:
         return workdir.rstrip("/")
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("no workdir given and spark.checkpoint.dir is not set")
+        raise ValueError("no workdir given and no checkpoint folder is set on the session")
     return root.rstrip("/")
-
-
-def lit_null(dtype) -> F.Column:
-    return F.lit(None).cast(dtype)
