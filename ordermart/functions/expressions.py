@@ -137,6 +137,24 @@ def quarter_start(d: str | Column) -> Column:
     return F.trunc(col(d), "quarter")
 
 
+def calendar_buckets(d: str | Column) -> tuple[Column, Column, Column]:
+    """First day of the month, first day of the quarter, and the year of a date (all NULL for NULL)."""
+    return month_start(d), quarter_start(d), F.year(col(d))
+
+
+def unit_price_variance(gross: str | Column, quantity: str | Column, retail: str | Column) -> tuple[Column, Column]:
+    """Paid unit price and retail minus unit price, each rounded once to cents from the exact quotient.
+
+    The unit price is gross / quantity, taken as 0 when quantity is 0 or NULL;
+    a NULL gross amount over a real quantity gives NULL.
+    """
+    qty, g, r = col(quantity), col(gross), col(retail)
+    no_qty = qty.isNull() | (qty == 0)
+    unit_price = F.when(no_qty, F.lit(0)).otherwise(round_div(g, qty, 2, den_scale=2))
+    vs_retail = F.when(no_qty, r).otherwise(round_div(r * qty - g, qty, 2, den_scale=2))
+    return unit_price.cast(MONEY), vs_retail.cast(MONEY)
+
+
 def customer_tier(revenue: str | Column) -> Column:
     """Revenue tier; a NULL revenue is Bronze."""
     r = col(revenue)

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.expressions import count_rate, days_between, round_div
+from ordermart.functions.expressions import count_rate, days_between, unit_price_variance
+from ordermart.operators.aggregates import conditional_counts
 
 ROLLUP_MEASURES = (
     "line_item_count",
@@ -40,8 +41,9 @@ def order_line_rollup(lines: DataFrame) -> DataFrame:
         F.sum("net_amount_with_tax").alias("total_net_amount_with_tax"),
         F.min("ship_date").alias("first_ship_date"),
         F.max("ship_date").alias("last_ship_date"),
-        F.count_if(F.col("return_flag") == "R").alias("returned_line_count"),
-        F.count_if(F.col("days_late") > 0).alias("late_delivery_count"),
+        *conditional_counts(
+            {"returned_line_count": F.col("return_flag") == "R", "late_delivery_count": F.col("days_late") > 0}
+        ),
     )
 
 
@@ -139,20 +141,15 @@ def lineitems_enriched(
     ).drop("nation_id")
     part = parts.select("part_id", "part_name", "brand", "part_type", "retail_price")
     joined = lines.select(*LINE_COLUMNS).join(part, "part_id", "left").join(supp, "supplier_id", "left")
-    qty, gross, retail = F.col("quantity"), F.col("gross_amount"), F.col("retail_price")
-    # The unit price is gross / quantity, taken as 0 when quantity is 0 or NULL;
-    # both outputs are rounded once, from the exact quotient.
-    no_qty = qty.isNull() | (qty == 0)
-    unit_price = F.when(no_qty, F.lit(0)).otherwise(round_div(gross, qty, 2, den_scale=2))
-    vs_retail = F.when(no_qty, retail).otherwise(round_div(retail * qty - gross, qty, 2, den_scale=2))
+    unit_price, vs_retail = unit_price_variance("gross_amount", "quantity", "retail_price")
     return joined.select(
         *LINE_COLUMNS,
         "part_name",
         "brand",
         "part_type",
         "retail_price",
-        unit_price.cast("decimal(12,2)").alias("actual_unit_price"),
-        vs_retail.cast("decimal(12,2)").alias("discount_vs_retail"),
+        unit_price.alias("actual_unit_price"),
+        vs_retail.alias("discount_vs_retail"),
         "supplier_name",
         "supplier_nation",
         "supplier_region",

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.expressions import (
     as_date,
-    count_rate,
+    calendar_buckets,
     customer_tier,
     days_between,
     int_mean,
     mean,
     month_start,
-    quarter_start,
     quintile_score,
     rfm_segment,
 )
+from ordermart.operators.aggregates import conditional_counts, distinct_counts, ratio_of_sums
 from ordermart.operators.ranking import bucket_bounds_for, with_percent_rank
 
 MART_ORDERS_COLUMNS = (
@@ -60,16 +60,9 @@ CUSTOMER_ATTRIBUTES = (
 
 def mart_orders(orders_enriched: DataFrame) -> DataFrame:
     """One row per enriched order row, plus month, quarter and year of the order date."""
-    return orders_enriched.select(
-        *[
-            {
-                "order_month": month_start("order_date").alias("order_month"),
-                "order_quarter": quarter_start("order_date").alias("order_quarter"),
-                "order_year": F.year("order_date").alias("order_year"),
-            }.get(c, F.col(c))
-            for c in MART_ORDERS_COLUMNS
-        ]
-    )
+    month, quarter, year = calendar_buckets("order_date")
+    buckets = {"order_month": month, "order_quarter": quarter, "order_year": year}
+    return orders_enriched.select(*[buckets[c].alias(c) if c in buckets else F.col(c) for c in MART_ORDERS_COLUMNS])
 
 
 def mart_customers(orders_enriched: DataFrame) -> DataFrame:
@@ -93,8 +86,9 @@ def mart_customers(orders_enriched: DataFrame) -> DataFrame:
             F.sum("late_delivery_count").alias("total_late_deliveries"),
             mean("return_rate", 4, 10).alias("avg_return_rate"),
             int_mean("days_to_first_shipment", 1).alias("avg_days_to_shipment"),
-            F.count_if(F.col("order_status") == "O").alias("open_orders"),
-            F.count_if(F.col("order_status") == "F").alias("fulfilled_orders"),
+            *conditional_counts(
+                {"open_orders": F.col("order_status") == "O", "fulfilled_orders": F.col("order_status") == "F"}
+            ),
         )
     )
     return agg.select(
@@ -170,8 +164,7 @@ def mart_revenue_by_month(orders_enriched: DataFrame) -> DataFrame:
         "order_year", F.year("order_date")
     )
     agg = keyed.groupBy(*MONTHLY_KEYS).agg(
-        F.countDistinct("order_id").alias("order_count"),
-        F.countDistinct("customer_id").alias("active_customers"),
+        *distinct_counts({"order_id": "order_count", "customer_id": "active_customers"}),
         F.sum("order_total_price").alias("gross_revenue"),
         F.sum("total_net_amount").alias("net_revenue"),
         F.sum("total_net_amount_with_tax").alias("net_revenue_with_tax"),
@@ -190,7 +183,7 @@ def mart_revenue_by_month(orders_enriched: DataFrame) -> DataFrame:
         "avg_order_value",
         "total_line_items",
         "total_returns",
-        count_rate("total_returns", "total_line_items").alias("overall_return_rate"),
+        ratio_of_sums("total_returns", "total_line_items").alias("overall_return_rate"),
         "total_late_deliveries",
-        count_rate("total_late_deliveries", "total_line_items").alias("late_delivery_rate"),
+        ratio_of_sums("total_late_deliveries", "total_line_items").alias("late_delivery_rate"),
     )
