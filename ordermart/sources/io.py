@@ -27,6 +27,10 @@ class SourceContractError(ValueError):
     """A declared source column is missing or has another type."""
 
 
+class ConcurrentCommitError(RuntimeError):
+    """Another writer committed a table version after this writer read its base version."""
+
+
 def source_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
@@ -167,8 +171,13 @@ class VersionedTable:
         text = _read_text(self.spark, f"{self._log}/{seq:020d}.json")
         return json.loads(text) if text else None
 
-    def _publish(self, record: dict) -> None:
-        _create_new(self.spark, f"{self._log}/{self._last_seq() + 1:020d}.json", json.dumps(record))
+    def _publish(self, record: dict, base: int | None = None) -> None:
+        """Create commit ``base + 1``; fails if another writer committed after ``base`` was read."""
+        base = self._last_seq() if base is None else base
+        try:
+            _create_new(self.spark, f"{self._log}/{base + 1:020d}.json", json.dumps(record))
+        except Exception as exc:
+            raise ConcurrentCommitError(f"{self.root} changed since version {base} was read") from exc
 
     def exists(self) -> bool:
         return self.state() is not None
@@ -188,12 +197,13 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, meta: dict | None = None, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version and make it the live one."""
+        base = self._last_seq()
         version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{version}")
-        self._publish({"version": version, "meta": meta or {}})
+        self._publish({"version": version, "meta": meta or {}}, base)
         return self.read()
 
     def commit_many(self, frames: dict[str, DataFrame], meta: dict | None = None) -> dict[str, DataFrame]:
@@ -219,7 +229,7 @@ class VersionedTable:
         state = self.state()
         if state is None:
             raise FileNotFoundError(f"no committed table at {self.root}")
-        self._publish({**state, "meta": meta})
+        self._publish({**state, "meta": meta}, self._last_seq())
 
 
 class StagedVersion:
@@ -232,6 +242,7 @@ class StagedVersion:
 
     def __init__(self, table: VersionedTable):
         self.table = table
+        self.base = table._last_seq()
         self.version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         self.names: list[str] = []
 
@@ -242,7 +253,7 @@ class StagedVersion:
         return self.table.spark.read.parquet(path)
 
     def publish(self, meta: dict | None = None) -> dict[str, DataFrame]:
-        self.table._publish({"version": self.version, "meta": meta or {}, "tables": sorted(self.names)})
+        self.table._publish({"version": self.version, "meta": meta or {}, "tables": sorted(self.names)}, self.base)
         return {name: self.table.read_part(name) for name in self.names}
 
 
