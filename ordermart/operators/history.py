@@ -119,6 +119,29 @@ def history_as_of(history: DataFrame, at) -> DataFrame:
     )
 
 
+def history_at_times(history: DataFrame, lookups: DataFrame, at: str = "at") -> DataFrame:
+    """Each lookup row (``order_id`` and a time column) joined to the version valid at that time.
+
+    An equi-join on the order plus the validity predicate: each order has only
+    a handful of versions, so the join fans out by that handful, never by the
+    size of the history.  Lookups before an order's first version get NULL
+    version columns.
+    """
+    versions = history.select(
+        F.col("order_id").alias("_order_id"),
+        *[F.col(c) for c in VERSION_COLUMNS if c != "order_id"],
+        "valid_from",
+        "valid_to",
+    )
+    t = F.col(at)
+    cond = (
+        (F.col("order_id") == F.col("_order_id"))
+        & (F.col("valid_from") <= t)
+        & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
+    )
+    return lookups.join(versions, cond, "left").drop("_order_id", "valid_to")
+
+
 def change_log(history: DataFrame) -> DataFrame:
     """One row per version that replaced an earlier one, with old and new checked values."""
     by_key = Window.partitionBy("order_id").orderBy("valid_from")

@@ -169,3 +169,17 @@ def test_change_log_flags(spark, updates):
 
 def test_environment_names_test_data():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_lookups_at_per_row_times_match_brute_force(spark, updates):
+    history = apply_extracts(spark, updates, fresh_table(spark))
+    times = [extract(d) + dt.timedelta(hours=h) for d in (1, 2, 3, 4, 5) for h in (-1, 0, 3)]
+    lookups = spark.createDataFrame([(k, t) for k in (1, 2, 3, 4, 9) for t in times], "order_id long, at timestamp_ntz")
+    got = {(r["order_id"], r["at"]): (r["order_status"], r["valid_from"]) for r in H.history_at_times(history, lookups).collect()}
+    versions = [tuple(r) for r in history.collect()]
+    for key in (1, 2, 3, 4, 9):
+        for t in times:
+            valid = [v for v in versions if v[0] == key and v[6] <= t and (v[7] is None or t < v[7])]
+            assert len(valid) <= 1
+            want = (valid[0][2], valid[0][6]) if valid else (None, None)
+            assert got[(key, t)] == want
