@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(12, 2)
-RATE = T.DecimalType(10, 4)
 
 # Revenue tier thresholds on lifetime revenue, highest first.
 TIER_THRESHOLDS = ((1_000_000, "Platinum"), (500_000, "Gold"), (100_000, "Silver"))

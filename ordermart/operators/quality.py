@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def not_null_violations(df: DataFrame, columns: Sequence[str], id_columns: Sequence[str]) -> DataFrame:
@@ -92,16 +91,6 @@ class RuleSet:
         return list(dict.fromkeys(r.model for r in self.rules))
 
 
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("model_name", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("test_name", T.StringType()),
-        T.StructField("failures", T.LongType()),
-    ]
-)
-
-
 def _row_level_counts(model: str, df: DataFrame, rules: list[Rule]) -> DataFrame | None:
     """All not-null and range rules of one model in a single aggregate, unpivoted to rows."""
     row_rules = [r for r in rules if r.test in ("not_null", "accepted_range")]

@@ -6,10 +6,10 @@ A scan validates the file schema against the declaration in
 Catalyst prunes everything else at the Parquet reader.
 
 Tables are directories of immutable versions: every write lands in a new
-version directory and becomes visible only when a small pointer file naming it
-is replaced.  Readers therefore see the old or the new table, never a mix, and
-a table can be rebuilt from itself (reading version n while writing n + 1),
-which a plain ``mode("overwrite")`` on the same path cannot do.
+version directory and becomes visible only when the next file of a small
+commit log names it.  Readers therefore see the old or the new table, never a
+mix, and a table can be rebuilt from itself (reading version n while writing
+n + 1), which a plain ``mode("overwrite")`` on the same path cannot do.
 """
 
 from __future__ import annotations
@@ -192,17 +192,11 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed table at {self.root}")
         return self.spark.read.parquet(f"{self.root}/{state['version']}")
 
-    def read_or(self, empty: DataFrame) -> DataFrame:
-        return self.read() if self.exists() else empty
-
-    def commit(self, df: DataFrame, meta: dict | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    def commit(self, df: DataFrame, meta: dict | None = None) -> DataFrame:
         """Write ``df`` as a new version and make it the live one."""
         base = self._last_seq()
         version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{version}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/{version}")
         self._publish({"version": version, "meta": meta or {}}, base)
         return self.read()
 
@@ -224,13 +218,6 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed table at {self.root}")
         return self.spark.read.parquet(f"{self.root}/{state['version']}/{name}")
 
-    def commit_meta(self, meta: dict) -> None:
-        """Replace the metadata of the live version without rewriting data."""
-        state = self.state()
-        if state is None:
-            raise FileNotFoundError(f"no committed table at {self.root}")
-        self._publish({**state, "meta": meta}, self._last_seq())
-
 
 class StagedVersion:
     """Tables of one unpublished version.
