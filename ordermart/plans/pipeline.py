@@ -12,9 +12,10 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.functions.expressions import as_date
+from ordermart.functions.expressions import as_date, as_timestamp
 from ordermart.plans import marts
 from ordermart.plans.checks import run_rules
 from ordermart.plans.models import Models, latest_order_date, location_root
@@ -93,6 +94,10 @@ class Warehouse:
     def rule_history(self) -> str:
         return f"{self.root}/../rule_results"
 
+    @property
+    def run_log(self) -> str:
+        return f"{self.root}/../refresh_runs"
+
 
 def build_models(spark: SparkSession, location: str, as_of=None, workdir: str | None = None) -> DataFrame:
     """Build every model; report rows per model and how it is materialised."""
@@ -138,10 +143,15 @@ def daily_refresh(
     """
     if on_failure not in ("stop", "report"):
         raise ValueError("on_failure must be 'stop' or 'report'")
-    run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_at = as_timestamp(run_at) or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     wh = Warehouse(spark, location, workdir)
     report: list[tuple[str, str, int | None]] = []
-    stopped = False
+
+    def finish() -> DataFrame:
+        """The stage report, also appended to the run log with the run time."""
+        result = spark.createDataFrame(report, REFRESH_SCHEMA)
+        result.withColumn("run_at", F.lit(run_at).cast("timestamp_ntz")).write.mode("append").parquet(wh.run_log)
+        return result
 
     def failed(results: DataFrame) -> int:
         return sum(1 for r in results.collect() if r["failures"] > 0)
@@ -152,11 +162,9 @@ def daily_refresh(
     staging_results = run_rules(spark, views, STAGING_RULE_SET, wh.rule_history, run_at)
     n = failed(staging_results)
     report.append(("test_staging", "fail" if n else "pass", n))
-    stopped = bool(n) and on_failure == "stop"
-
-    if stopped:
+    if n and on_failure == "stop":
         report += [("build_marts", "skipped", None), ("test_marts", "skipped", None), ("snapshot", "skipped", None)]
-        return spark.createDataFrame(report, REFRESH_SCHEMA)
+        return finish()
 
     stored = wh.build_marts(as_of)
     report.append(("build_marts", "pass", None))
@@ -167,9 +175,9 @@ def daily_refresh(
     report.append(("test_marts", "fail" if n else "pass", n))
     if n and on_failure == "stop":
         report.append(("snapshot", "skipped", None))
-        return spark.createDataFrame(report, REFRESH_SCHEMA)
+        return finish()
 
     apply_extracts(spark, read_source(spark, location, "order_updates"), history_table(spark, location, workdir))
     report.append(("snapshot", "pass", None))
-    return spark.createDataFrame(report, REFRESH_SCHEMA)
+    return finish()
 

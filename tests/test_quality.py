@@ -171,6 +171,8 @@ def test_daily_refresh_stops_or_reports(spark, sf001):
 
     report = {r["stage"]: r["status"] for r in pipeline.daily_refresh(spark, sf001, on_failure="report", workdir=workdir).collect()}
     assert report["test_staging"] == "fail" and report["build_marts"] == "pass" and report["snapshot"] == "pass"
+    runs = spark.read.parquet(pipeline.Warehouse(spark, sf001, workdir).run_log)
+    assert runs.select("run_at").distinct().count() == 2 and runs.count() == 10
     first = pipeline.Warehouse(spark, sf001, workdir).table("mart_orders").read()
     pipeline.daily_refresh(spark, sf001, on_failure="report", workdir=workdir)
     second = pipeline.Warehouse(spark, sf001, workdir).table("mart_orders").read()
