@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.expressions import (
-    TIER_DEFAULT,
-    TIER_THRESHOLDS,
     as_date,
     as_decimal,
     count_rate,
+    customer_tier,
     days_between,
     int_mean,
     mean,
@@ -317,14 +316,6 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def _tier_of(revenue) -> F.Column:
-    expr = None
-    for bound, name in TIER_THRESHOLDS:
-        cond = revenue >= F.lit(bound)
-        expr = F.when(cond, name) if expr is None else expr.when(cond, name)
-    return expr.otherwise(TIER_DEFAULT)
-
-
 def tier_migration(orders: DataFrame) -> DataFrame:
     """Customers moving between revenue tiers from one year end to the next."""
     rows = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
@@ -342,7 +333,7 @@ def tier_migration(orders: DataFrame) -> DataFrame:
     cum = filled.withColumn(
         "_cum", F.sum("_rev").over(by_customer.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    tiers = cum.withColumn("to_tier", _tier_of(F.col("_cum"))).withColumn(
+    tiers = cum.withColumn("to_tier", customer_tier("_cum")).withColumn(
         "from_tier", F.lag("to_tier").over(by_customer)
     )
     return (
