@@ -69,7 +69,7 @@ def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
     the resolved DataFrame is reused while the files stay the same.
     """
     path = source_path(location, name)
-    key = (id(spark), path, _version_of(spark, path))
+    key = (spark.sparkContext.applicationId, path, _version_of(spark, path))
     if key not in _SCANS:
         _SCANS[key] = spark.read.parquet(path)
     return _SCANS[key]
