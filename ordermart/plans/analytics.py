@@ -246,6 +246,8 @@ def return_risk(spark: SparkSession, location: str) -> DataFrame:
         label="label",
         held_out=_held_out_key("l_orderkey"),
         out="return_probability",
+        max_iter=20,
+        depths=(2, 5),
     )
     return scored.select("l_orderkey", "l_linenumber", "loaded_at", "return_probability", "label")
 
