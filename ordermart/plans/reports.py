@@ -391,6 +391,32 @@ def supplier_performance(lines_enriched: DataFrame) -> DataFrame:
     )
 
 
+def customer_nation_mix(orders_enriched: DataFrame) -> DataFrame:
+    """Per order year and customer region and nation: ordering customers, orders and revenue per customer.
+
+    The customer-side counterpart of brand revenue by supplier region.  Rows
+    without a customer or an order date are left out; an unknown customer's
+    geography is a NULL group of its own.
+    """
+    rows = orders_enriched.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    agg = rows.groupBy(F.year("order_date").alias("order_year"), "region_name", "nation_name").agg(
+        F.countDistinct("customer_id").alias("customers"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("order_total_price").alias("gross_revenue"),
+    )
+    return agg.select(
+        "order_year",
+        "region_name",
+        "nation_name",
+        "customers",
+        "orders",
+        "gross_revenue",
+        ratio(F.col("gross_revenue"), as_decimal("customers"), 2, precision=22, den_scale=0).alias(
+            "revenue_per_customer"
+        ),
+    )
+
+
 def supplier_lateness_trend(lines: DataFrame, margin: float = 0.10) -> DataFrame:
     """Per supplier and ship month: late rate against the supplier's rate over the twelve months before.
 
@@ -575,6 +601,10 @@ def ship_mode_lateness_job(spark: SparkSession, location: str) -> DataFrame:
     return ship_mode_lateness(Models(spark, location).staged.lineitems)
 
 
+def customer_nation_mix_job(spark: SparkSession, location: str) -> DataFrame:
+    return customer_nation_mix(Models(spark, location).orders_enriched)
+
+
 def supplier_lateness_trend_job(spark: SparkSession, location: str, margin: float = 0.10) -> DataFrame:
     return supplier_lateness_trend(Models(spark, location).staged.lineitems, margin)
 
