@@ -21,11 +21,15 @@ from ordermart.operators.staging import Staged, load_staged
 from ordermart.plans import marts
 from ordermart.sources.io import work_root
 
+# Layout version of stored state; a change to how tables or history are stored
+# moves state to a new folder instead of reading tables in the old layout.
+STATE_LAYOUT = 2
+
 
 def location_root(spark: SparkSession, location: str, workdir: str | None = None) -> str:
     """State folder for one source location, under the work root."""
     digest = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_root(spark, workdir)}/ordermart/{digest}"
+    return f"{work_root(spark, workdir)}/ordermart/layout-{STATE_LAYOUT}/{digest}"
 
 
 def latest_order_date(orders: DataFrame) -> dt.date | None:
