@@ -27,7 +27,7 @@ def prefix_signatures(own: np.ndarray, filters: SeenFilters, percent: int) -> tu
 
     A document of n shingles has no partner once n - ceil(t n) + 1 of them are known to be missing there.
     Shingles are taken in one order for all documents: unseen elsewhere (missing by themselves), rare, then
-    frequent.  A rare one is a signature of its own.  Frequent ones are dealt into groups, and each two of a
+    frequent and uncounted.  A rare one is a signature of its own.  The others are dealt into groups, and each two of a
     group make one: without a common pair, all but one of the group are missing, so the prefix is extended
     by one for each group.  The number of groups follows the size class; similar sizes lie in the same class
     or the next, so each document gives the pairs for two classes.
@@ -42,10 +42,10 @@ def prefix_signatures(own: np.ndarray, filters: SeenFilters, percent: int) -> tu
         return alone, own[:0]
     inside = inside[seen]
     often = filters.passes(inside, 1)
-    rare = np.concatenate((inside[~often], own[counted:]))[:need]
+    rare = inside[~often][:need]
     found, need = [rare], need - len(rare)
     if need > 0:
-        frequent = inside[often]
+        frequent = np.concatenate((inside[often], own[counted:]))
         step = math.log(100 / percent) if percent < 100 else math.inf
         size_class = int(math.log(len(own)) / step)
         for k in (size_class, size_class + 1):

@@ -9,6 +9,7 @@ return.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -86,7 +87,7 @@ def seen_filters(
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result() -> pa.RecordBatch:
             bits = b"".join(np.packbits(count >= level, bitorder="little").tobytes() for level in levels)
-            return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([bits])], ["block", "bits"])
+            return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([zlib.compress(bits, 1)])], ["block", "bits"])
 
         block, count = None, np.zeros(1 << block_bits, np.uint16)
         for batch in batches:
@@ -111,7 +112,7 @@ def seen_filters(
     size = 1 << (block_bits - 3)
     bitmaps = [np.zeros(1 << (log2_slots - 3), np.uint8) for _ in levels]
     for row in rows:
-        bits = np.frombuffer(row.bits, np.uint8)
+        bits = np.frombuffer(zlib.decompress(row.bits), np.uint8)
         for level, bitmap in enumerate(bitmaps):
             bitmap[row.block * size : (row.block + 1) * size] = bits[level * size : (level + 1) * size]
     return SeenFilters(bitmaps, log2_slots, probes)
