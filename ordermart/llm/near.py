@@ -16,8 +16,6 @@ from ordermart.llm.seen import SeenFilters, seen_filters
 from ordermart.llm.shared import stored
 from ordermart.llm.words import all_shingle_sets, combine, mix
 
-#: Shingles whose hash lies below this are counted; they come first in the order of prefixes.
-_COUNTED = np.uint64(1 << 63)
 _OFTEN = 32
 _GROUP = 16
 
@@ -27,25 +25,23 @@ def prefix_signatures(own: np.ndarray, filters: SeenFilters, percent: int) -> tu
 
     A document of n shingles has no partner once n - ceil(t n) + 1 of them are known to be missing there.
     Shingles are taken in one order for all documents: unseen elsewhere (missing by themselves), rare, then
-    frequent and uncounted.  A rare one is a signature of its own.  The others are dealt into groups, and each two of a
+    frequent.  A rare one is a signature of its own.  Frequent ones are dealt into groups, and each two of a
     group make one: without a common pair, all but one of the group are missing, so the prefix is extended
     by one for each group.  The number of groups follows the size class; similar sizes lie in the same class
     or the next, so each document gives the pairs for two classes.
     """
     need = len(own) - (percent * len(own) + 99) // 100 + 1
-    counted = int(np.searchsorted(own, _COUNTED))
-    inside = own[:counted]
-    seen = filters.passes(inside, 0)
-    alone = counted - int(np.count_nonzero(seen))
+    seen = filters.passes(own, 0)
+    alone = len(own) - int(np.count_nonzero(seen))
     need -= alone
     if need <= 0 or len(own) < 2:
         return alone, own[:0]
-    inside = inside[seen]
-    often = filters.passes(inside, 1)
-    rare = inside[~often][:need]
+    seen = own[seen]
+    often = filters.passes(seen, 1)
+    rare = seen[~often][:need]
     found, need = [rare], need - len(rare)
     if need > 0:
-        frequent = np.concatenate((inside[often], own[counted:]))
+        frequent = seen[often]
         step = math.log(100 / percent) if percent < 100 else math.inf
         size_class = int(math.log(len(own)) / step)
         for k in (size_class, size_class + 1):
@@ -107,9 +103,12 @@ def _links(nodes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     it needs no further link to them.  Only documents not linked to a leader meet each other.
     """
     near = max(0, 2 * percent - 100)
+    # Shingles found in no other document bound what two can share.
+    common = "least(size - alone, other_size - other_alone)"
+    may_link = f"100 * {common} >= {percent} * (size + other_size - {common})"
     may_be = f"100 * least(size, other_size) >= {near} * greatest(size, other_size)"
     order = F.col("alone") * F.lit(1 << 40) + F.pmod(F.xxhash64("node"), F.lit(1 << 40))
-    rows = nodes.select(F.explode("signatures").alias("signature"), "node", "size", order.alias("order"))
+    rows = nodes.select(F.explode("signatures").alias("signature"), "node", "size", "alone", order.alias("order"))
     verified = []
     for leaders in (1, 8):
         part = F.pmod(F.xxhash64("node", "signature"), F.lit(leaders))
@@ -124,27 +123,30 @@ def _links(nodes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
         verified.append(done)
         linked = done.where(f"100 * shared >= {percent} * total").select("a", F.col("b").alias("node"), F.lit(True).alias("linked"))
         rest = met.join(linked, ["a", "node"], "left").groupBy("signature", "node").agg(
-            F.first("size").alias("size"), F.first("order").alias("order"), F.max(F.col("linked").isNotNull() | (F.col("node") == F.col("a"))).alias("settled")
+            F.first("size").alias("size"), F.first("alone").alias("alone"), F.first("order").alias("order"), F.max(F.col("linked").isNotNull() | (F.col("node") == F.col("a"))).alias("settled")
         )
         rows = stored(rest.where("not settled").drop("settled"), "rest")
-    other = rows.select("signature", F.col("node").alias("a"), F.col("size").alias("other_size"))
-    pairs = rows.join(other, "signature").where("a < node").where(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)")
+    other = rows.select("signature", F.col("node").alias("a"), F.col("size").alias("other_size"), F.col("alone").alias("other_alone"))
+    pairs = rows.join(other, "signature").where("a < node").where(may_link)
     pairs = stored(pairs.select("a", F.col("node").alias("b")).distinct(), "pairs")
     verified.append(stored(_overlaps(pairs, nodes, shingle_words), "overlaps"))
 
-    done = verified[0].unionByName(verified[1]).unionByName(verified[2])
-    links = done.where(f"100 * shared >= {percent} * total")
+    led = verified[0].unionByName(verified[1])
+    is_link = f"100 * shared >= {percent} * total"
+    links = led.unionByName(verified[2]).where(is_link)
     # A document near a leader, but in another component, may still have a link to one linked with that leader.
     groups = stored(components(links.select("a", "b")), "groups")
 
     def grouped(df: DataFrame, node: str, name: str) -> DataFrame:
         return df.join(groups.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
 
-    missed = done.where(f"100 * shared < {percent} * total and 100 * shared >= {near} * total").select("a", "b", (1 - F.col("shared") / F.col("total")).alias("far"))
+    missed = led.where(f"not {is_link} and 100 * shared >= {near} * total").select("a", "b", (1 - F.col("shared") / F.col("total")).alias("far"))
     missed = stored(grouped(grouped(missed, "a", "group_a"), "b", "group_b").where("group_a <> group_b").select(F.col("a").alias("leader"), "b", "far"), "missed")
-    around = links.select(F.col("a").alias("leader"), F.col("b").alias("a"), (1 - F.col("shared") / F.col("total")).alias("close"))
-    pairs = missed.join(around, "leader").where(F.col("far") - F.col("close") <= 1 - percent / 100 + 1e-9).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _overlaps(stored(pairs, "pairs"), nodes, shingle_words).where(f"100 * shared >= {percent} * total")
+    around = led.where(is_link).select(F.col("a").alias("leader"), F.col("b").alias("a"), (1 - F.col("shared") / F.col("total")).alias("close"))
+    around = around.join(nodes.select(F.col("node").alias("a"), F.col("size").alias("other_size"), F.col("alone").alias("other_alone"), F.col("signatures").alias("other_signatures")), "a")
+    missed = missed.join(nodes.select(F.col("node").alias("b"), "size", "alone", "signatures"), "b")
+    pairs = missed.join(around, "leader").where(may_link).where(F.arrays_overlap("signatures", "other_signatures")).where(F.col("far") - F.col("close") <= 1 - percent / 100 + 1e-9).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    more = _overlaps(stored(pairs, "pairs"), nodes, shingle_words).where(is_link)
     return links.select("a", "b").unionByName(more.select("a", "b"))
 
 
@@ -172,8 +174,7 @@ def near_duplicates(
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
 
     def counted(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for own in all_shingle_sets(batch.column(0), shingle_words):
-            yield own[: np.searchsorted(own, _COUNTED)]
+        yield from all_shingle_sets(batch.column(0), shingle_words)
 
     filters = spark.sparkContext.broadcast(seen_filters(docs.select("text"), counted, (2, _OFTEN), log2_slots, 1))
     shape = T.StructType().add("size", "long").add("set_a", "long").add("set_b", "long").add("alone", "long").add("signatures", T.ArrayType(T.LongType()))
