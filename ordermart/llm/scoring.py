@@ -78,10 +78,16 @@ class Lattice:
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         found = np.full(len(hashes), -1, np.int32)
+        left = None
         for k, table in enumerate(self.tables):
-            piece = table[self._slot(hashes, k)]
-            same = (piece >= 0) & (self.hashes[piece] == hashes)
-            found[same] = piece[same]
+            own = hashes if left is None else hashes[left]
+            piece = table[self._slot(own, k)]
+            taken = np.flatnonzero(piece >= 0)
+            same = self.hashes[piece[taken]] == own[taken]
+            at = taken if left is None else left[taken]
+            found[at[same]] = piece[taken[same]]
+            # A piece is in a later table only if another one took its place here.
+            left = at[~same]
         return found
 
     def _arcs(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
