@@ -236,6 +236,10 @@ def source_freshness(
     )
 
 
+#: JSON times are cut to milliseconds otherwise.
+MICROSECONDS = {name: "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" for name in ("timestampFormat", "timestampNTZFormat")}
+
+
 def duplicate_load_report(spark: SparkSession, location: str) -> DataFrame:
     """Exact re-deliveries and conflicting versions per natural key of each raw source.
 
@@ -246,7 +250,7 @@ def duplicate_load_report(spark: SparkSession, location: str) -> DataFrame:
     parts = None
     for name, key in S.NATURAL_KEYS.items():
         raw = read_source(spark, location, name)
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), 256)
+        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns]), MICROSECONDS), 256)
         distinct_rows = raw.groupBy(*key, digest.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
         per_key = distinct_rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_versions"), F.sum("_n").alias("_rows"))
         part = per_key.agg(

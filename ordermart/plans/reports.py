@@ -25,9 +25,8 @@ from ordermart.functions.expressions import (
     ratio,
 )
 from ordermart.operators.ranking import global_running_totals
-from ordermart.plans import jobs
-from ordermart.plans.models import Models, latest_order_date, location_root
-from ordermart.sources.io import VersionedTable, read_source
+from ordermart.plans.models import Models, latest_order_date
+from ordermart.sources.io import read_source
 
 # ---------------------------------------------------------------- customer reports
 
@@ -533,14 +532,12 @@ def top_customers_job(spark: SparkSession, location: str, n: int = 10) -> DataFr
     return top_customers(Models(spark, location).mart_customers, n)
 
 
-def churn_list_job(spark: SparkSession, location: str, as_of=None, workdir: str | None = None) -> DataFrame:
-    """Churn list from the stored RFM mart, rebuilt for this run."""
-    return customers_in_segments(jobs.mart_customers_rfm(spark, location, as_of, workdir), CHURN_SEGMENTS)
+def churn_list_job(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    return customers_in_segments(Models(spark, location).mart_customers_rfm(as_of), CHURN_SEGMENTS)
 
 
-def marketing_list_job(spark: SparkSession, location: str, as_of=None, workdir: str | None = None) -> DataFrame:
-    """Marketing list from the stored RFM mart, rebuilt for this run."""
-    return customers_in_segments(jobs.mart_customers_rfm(spark, location, as_of, workdir), MARKETING_SEGMENTS)
+def marketing_list_job(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    return customers_in_segments(Models(spark, location).mart_customers_rfm(as_of), MARKETING_SEGMENTS)
 
 
 def revenue_growth_job(spark: SparkSession, location: str) -> DataFrame:
@@ -559,11 +556,9 @@ def customer_value_breakdown_job(spark: SparkSession, location: str) -> DataFram
     return customer_value_breakdown(Models(spark, location).mart_customers)
 
 
-def customer_actions_job(spark: SparkSession, location: str, as_of=None, workdir: str | None = None) -> DataFrame:
-    """CRM actions from the stored customer and RFM marts, rebuilt for this run."""
-    rfm = jobs.mart_customers_rfm(spark, location, as_of, workdir)
-    customers = VersionedTable(spark, f"{location_root(spark, location, workdir)}/marts/mart_customers").read()
-    return customer_actions(customers, rfm)
+def customer_actions_job(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    models = Models(spark, location)
+    return customer_actions(models.mart_customers, models.mart_customers_rfm(as_of))
 
 
 def monthly_rate_alerts_job(spark: SparkSession, location: str) -> DataFrame:

@@ -25,28 +25,53 @@ def history_table(spark: SparkSession, location: str, workdir: str | None = None
 
 
 def apply_extracts(spark: SparkSession, updates: DataFrame, table: VersionedTable, batch_at=None) -> DataFrame:
-    """Apply change rows newer than the last committed batch and commit the new history.
+    """Apply the extracts newer than the last applied one and commit the new history.
 
-    ``batch_at`` names one extract to apply; it must be newer than the last
-    applied one, else it is rejected.  Without it, every newer extract is applied.
+    The commit records every applied extract.  An older one that was never applied raises: it cannot be
+    slipped into a history already built, and leaving it out would lose changes.  If an extract is invalid, those
+    before it are committed and the error names it.  ``batch_at`` applies one extract alone.
     """
     meta = table.meta()
-    last = as_timestamp(meta.get("last_applied")) if meta.get("last_applied") else None
+    last = as_timestamp(meta["last_applied"]) if meta.get("last_applied") else None
     rows = H.stage_updates(updates)
     if batch_at is not None:
         batch_at = as_timestamp(batch_at)
         if last is not None and batch_at <= last:
             raise H.BatchError(f"batch {batch_at} is not newer than the last applied batch {last}")
         rows = rows.where(F.col("extracted_at") == F.lit(batch_at).cast("timestamp_ntz"))
-    elif last is not None:
+    extracts = sorted(r[0] for r in rows.select("extracted_at").distinct().collect() if r[0] is not None)
+    applied = set(meta.get("applied", []))
+    if applied and (late := [t for t in extracts if t <= last and t.isoformat() not in applied]):
+        raise H.BatchError(f"extract {late[0]} came after {last} had been applied; rebuild the history to include it")
+    if last is not None:
+        extracts = [t for t in extracts if t > last]
         rows = rows.where(F.col("extracted_at") > F.lit(last).cast("timestamp_ntz"))
-    H.validate_batches(rows)
-    newest = rows.agg(F.max("extracted_at")).first()[0]
-    if newest is None:
+    failure = None
+    try:
+        H.validate_batches(rows)
+    except H.BatchError as error:
+        extracts, failure = _before_first_invalid(rows, extracts, error)
+        if not extracts:
+            raise failure from error
+        rows = rows.where(F.col("extracted_at") <= F.lit(extracts[-1]).cast("timestamp_ntz"))
+    if not extracts:
         return table.read() if table.exists() else H.versions_from_rows(rows)
     history = table.read() if table.exists() else None
-    updated = H.apply_pending(history, rows)
-    return table.commit(updated, {"last_applied": newest.isoformat()})
+    done = sorted(applied | {t.isoformat() for t in extracts})
+    result = table.commit(H.apply_pending(history, rows), {"last_applied": extracts[-1].isoformat(), "applied": done})
+    if failure:
+        raise failure
+    return result
+
+
+def _before_first_invalid(rows: DataFrame, extracts: list[dt.datetime], error: H.BatchError) -> tuple[list[dt.datetime], H.BatchError]:
+    """The extracts before the first invalid one, and an error that names it."""
+    for k, at in enumerate(extracts):
+        try:
+            H.validate_batches(rows.where(F.col("extracted_at") == F.lit(at).cast("timestamp_ntz")))
+        except H.BatchError as own:
+            return extracts[:k], H.BatchError(f"extract {at}: {own}")
+    return [], error
 
 
 def snapshot_orders(spark: SparkSession, location: str, workdir: str | None = None) -> DataFrame:

@@ -125,13 +125,22 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def _create_new(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that must not exist yet; creation is atomic on HDFS and object stores."""
+    """Create a small file that must not exist yet.
+
+    The text is written under another name and renamed without overwrite, so the file is never seen empty
+    or half written.
+    """
+    jvm = spark.sparkContext._jvm
     fs, target = _fs(spark, path)
-    out = fs.create(target, False)
+    written = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(written, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    no_overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(written), fs.makeQualified(target), no_overwrite)
 
 
 def _list_names(spark: SparkSession, path: str) -> list[str]:
@@ -160,16 +169,22 @@ class VersionedTable:
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
+    def _sequence(self) -> list[int]:
+        """Numbers of all commits, newest first."""
+        names = _list_names(self.spark, self._log)
+        return sorted((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()), reverse=True)
+
     def _last_seq(self) -> int:
-        seqs = [int(n[:-5]) for n in _list_names(self.spark, self._log) if n.endswith(".json") and n[:-5].isdigit()]
-        return max(seqs) if seqs else 0
+        return max(self._sequence(), default=0)
 
     def state(self) -> dict | None:
-        seq = self._last_seq()
-        if not seq:
-            return None
-        text = _read_text(self.spark, f"{self._log}/{seq:020d}.json")
-        return json.loads(text) if text else None
+        """The newest readable commit; an empty or broken one never took effect."""
+        for seq in self._sequence():
+            try:
+                return json.loads(_read_text(self.spark, f"{self._log}/{seq:020d}.json") or "")
+            except json.JSONDecodeError:
+                continue
+        return None
 
     def _publish(self, record: dict, base: int | None = None) -> None:
         """Create commit ``base + 1``; fails if another writer committed after ``base`` was read."""

@@ -119,6 +119,23 @@ def test_conflicting_rows_in_one_batch_fail_before_writing(spark, updates):
     assert not table.exists()
 
 
+def test_late_extract_is_rejected(spark, updates):
+    table = fresh_table(spark)
+    without = updates.where(F.col("extracted_at") != F.lit(extract(2)).cast("timestamp_ntz"))
+    first = as_rows(apply_extracts(spark, without, table))
+    with pytest.raises(H.BatchError, match="rebuild"):
+        apply_extracts(spark, updates, table)
+    assert as_rows(table.read()) == first
+
+
+def test_extracts_before_an_invalid_one_are_kept(spark, updates):
+    table = fresh_table(spark)
+    bad = spark.createDataFrame([(None, 1, "O", D("1.00"), dt.date(2025, 4, 4), None, extract(3))], ORDER_UPDATES.schema)
+    with pytest.raises(H.BatchError, match=str(extract(3))):
+        apply_extracts(spark, updates.unionByName(bad), table)
+    assert as_rows(table.read()) == sequential_history([r for r in ROWS if r[-1] < extract(3)])
+
+
 def test_null_key_fails(spark, updates):
     bad = updates.unionByName(
         spark.createDataFrame([(None, 1, "O", D("1.00"), dt.date(2025, 4, 4), None, extract(1))], ORDER_UPDATES.schema)

@@ -44,3 +44,14 @@ def test_concurrent_writer_is_rejected(spark):
     with pytest.raises(ConcurrentCommitError):
         second.publish()
     assert t.read_part("x").count() == 2
+
+
+def test_interrupted_commit_leaves_the_table_as_it_was(spark):
+    t = table(spark)
+    t.commit(spark.range(3), {"step": 1})
+    # What a writer stopped between creating and filling its commit file would leave.
+    with open(f"{t.root}/_commits/{2:020d}.json", "w"):
+        pass
+    assert t.read().count() == 3 and t.meta() == {"step": 1}
+    t.commit(spark.range(5), {"step": 2})
+    assert t.read().count() == 5 and t.meta() == {"step": 2}
