@@ -140,12 +140,15 @@ def _links(nodes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     def grouped(df: DataFrame, node: str, name: str) -> DataFrame:
         return df.join(groups.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
 
-    missed = led.where(f"not {is_link} and 100 * shared >= {near} * total").select("a", "b", (1 - F.col("shared") / F.col("total")).alias("far"))
-    missed = stored(grouped(grouped(missed, "a", "group_a"), "b", "group_b").where("group_a <> group_b").select(F.col("a").alias("leader"), "b", "far"), "missed")
-    around = led.where(is_link).select(F.col("a").alias("leader"), F.col("b").alias("a"), (1 - F.col("shared") / F.col("total")).alias("close"))
-    around = around.join(nodes.select(F.col("node").alias("a"), F.col("size").alias("other_size"), F.col("alone").alias("other_alone"), F.col("signatures").alias("other_signatures")), "a")
-    missed = missed.join(nodes.select(F.col("node").alias("b"), "size", "alone", "signatures"), "b")
-    pairs = missed.join(around, "leader").where(may_link).where(F.arrays_overlap("signatures", "other_signatures")).where(F.col("far") - F.col("close") <= 1 - percent / 100 + 1e-9).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    missed = led.where(f"not {is_link} and 100 * shared >= {near} * total").select("a", "b", "shared")
+    missed = stored(grouped(grouped(missed, "a", "group_a"), "b", "group_b").where("group_a <> group_b").select(F.col("a").alias("leader"), "b", "shared"), "missed")
+    around = led.where(is_link).select(F.col("a").alias("leader"), F.col("b").alias("a"), F.col("shared").alias("other_shared"))
+    around = around.join(nodes.select(F.col("node").alias("a"), F.col("size").alias("other_size"), F.col("alone").alias("other_alone")), "a")
+    missed = missed.join(nodes.select(F.col("node").alias("b"), "size", "alone"), "b")
+    # What the two share lies in what both share with the leader, or outside it and not in one of them alone.
+    common = "(least(shared, other_shared) + least(size - shared - alone, other_size - other_shared - other_alone))"
+    may_link_here = f"100 * {common} >= {percent} * (size + other_size - {common})"
+    pairs = missed.join(around, "leader").where(may_link_here).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = _overlaps(stored(pairs, "pairs"), nodes, shingle_words).where(is_link)
     return links.select("a", "b").unionByName(more.select("a", "b"))
 
