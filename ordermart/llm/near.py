@@ -18,6 +18,7 @@ from ordermart.llm.words import all_shingle_sets, combine, mix
 
 _OFTEN = 32
 _GROUP = 16
+_PARITY_BITS = 1024
 
 
 def prefix_signatures(own: np.ndarray, filters: SeenFilters, percent: int) -> tuple[int, np.ndarray]:
@@ -59,6 +60,12 @@ def prefix_signatures(own: np.ndarray, filters: SeenFilters, percent: int) -> tu
     return alone, np.concatenate(found)
 
 
+def parity(own: np.ndarray) -> np.ndarray:
+    """For each of ``_PARITY_BITS`` hash values, whether an odd number of the shingles has it, packed."""
+    odd = np.bincount((own % np.uint64(_PARITY_BITS)).astype(np.int64), minlength=_PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
 def _overlaps(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """(a, b, shared, total) for pairs (a, b): the sizes of intersection and union of their shingle sets.
 
@@ -106,28 +113,34 @@ def _links(nodes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     # Shingles found in no other document bound what two can share.
     common = "least(size - alone, other_size - other_alone)"
     may_link = f"100 * {common} >= {percent} * (size + other_size - {common})"
+    # Each bit in which the parities differ takes a shingle that only one of the two has.
+    apart = " + ".join(f"bit_count(parity[{k}] ^ other_parity[{k}])" for k in range(_PARITY_BITS // 64))
+    few_apart = f"{100 + percent} * ({apart}) <= {100 - percent} * (size + other_size)"
     may_be = f"100 * least(size, other_size) >= {near} * greatest(size, other_size)"
     order = F.col("alone") * F.lit(1 << 40) + F.pmod(F.xxhash64("node"), F.lit(1 << 40))
-    rows = nodes.select(F.explode("signatures").alias("signature"), "node", "size", "alone", order.alias("order"))
+    rows = nodes.select(F.explode("signatures").alias("signature"), "node", "size", "alone")
     verified = []
     for leaders in (1, 8):
-        part = F.pmod(F.xxhash64("node", "signature"), F.lit(leaders))
-        heads = rows.groupBy("signature", part.alias("part")).agg(
-            F.min_by("node", "order").alias("a"), F.min_by("size", "order").alias("other_size"), F.count("*").alias("n")
-        )
+        part = [F.pmod(F.xxhash64("node", "signature"), F.lit(leaders)).alias("part")] if leaders > 1 else []
+        heads = rows.groupBy("signature", *part).agg(F.min_by("node", order).alias("a"), F.min_by("size", order).alias("other_size"), F.count("*").alias("n"))
         if leaders == 1:
-            heads = heads.where("n > 1")
-        met = rows.join(heads.drop("part", "n"), "signature")
+            met = rows.join(heads.where("n > 1").drop("n"), "signature").where("node <> a")
+        else:
+            met = rows.join(heads.drop("part", "n"), "signature")
+        met = stored(met, "met")
         pairs = met.where("node <> a").where(may_be).select("a", F.col("node").alias("b")).distinct()
         done = stored(_overlaps(stored(pairs, "pairs"), nodes, shingle_words), "overlaps")
         verified.append(done)
         linked = done.where(f"100 * shared >= {percent} * total").select("a", F.col("b").alias("node"), F.lit(True).alias("linked"))
-        rest = met.join(linked, ["a", "node"], "left").groupBy("signature", "node").agg(
-            F.first("size").alias("size"), F.first("alone").alias("alone"), F.first("order").alias("order"), F.max(F.col("linked").isNotNull() | (F.col("node") == F.col("a"))).alias("settled")
-        )
-        rows = stored(rest.where("not settled").drop("settled"), "rest")
-    other = rows.select("signature", F.col("node").alias("a"), F.col("size").alias("other_size"), F.col("alone").alias("other_alone"))
-    pairs = rows.join(other, "signature").where("a < node").where(may_link)
+        rest = met.join(linked, ["a", "node"], "left").withColumn("settled", F.coalesce("linked", F.col("node") == F.col("a")))
+        if leaders > 1:
+            # Each document met several leaders; one link settles it.
+            rest = rest.groupBy("signature", "node").agg(F.first("size").alias("size"), F.first("alone").alias("alone"), F.max("settled").alias("settled"))
+        rows = stored(rest.where("not settled").select("signature", "node", "size", "alone"), "rest")
+    several = rows.groupBy("signature").count().where("count > 1").select("signature")
+    rows = stored(rows.join(several, "signature").join(nodes.select("node", "parity"), "node"), "rest")
+    other = rows.select("signature", F.col("node").alias("a"), F.col("size").alias("other_size"), F.col("alone").alias("other_alone"), F.col("parity").alias("other_parity"))
+    pairs = rows.join(other, "signature").where("a < node").where(may_link).where(few_apart)
     pairs = stored(pairs.select("a", F.col("node").alias("b")).distinct(), "pairs")
     verified.append(stored(_overlaps(pairs, nodes, shingle_words), "overlaps"))
 
@@ -143,12 +156,13 @@ def _links(nodes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     missed = led.where(f"not {is_link} and 100 * shared >= {near} * total").select("a", "b", "shared")
     missed = stored(grouped(grouped(missed, "a", "group_a"), "b", "group_b").where("group_a <> group_b").select(F.col("a").alias("leader"), "b", "shared"), "missed")
     around = led.where(is_link).select(F.col("a").alias("leader"), F.col("b").alias("a"), F.col("shared").alias("other_shared"))
-    around = around.join(nodes.select(F.col("node").alias("a"), F.col("size").alias("other_size"), F.col("alone").alias("other_alone")), "a")
-    missed = missed.join(nodes.select(F.col("node").alias("b"), "size", "alone"), "b")
+    around = around.join(missed.select("leader").distinct(), "leader", "left_semi")
+    around = around.join(nodes.select(F.col("node").alias("a"), F.col("size").alias("other_size"), F.col("alone").alias("other_alone"), F.col("parity").alias("other_parity")), "a")
+    missed = missed.join(nodes.select(F.col("node").alias("b"), "size", "alone", "parity"), "b")
     # What the two share lies in what both share with the leader, or outside it and not in one of them alone.
     common = "(least(shared, other_shared) + least(size - shared - alone, other_size - other_shared - other_alone))"
     may_link_here = f"100 * {common} >= {percent} * (size + other_size - {common})"
-    pairs = missed.join(around, "leader").where(may_link_here).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = missed.join(around, "leader").where(may_link_here).where(few_apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = _overlaps(stored(pairs, "pairs"), nodes, shingle_words).where(is_link)
     return links.select("a", "b").unionByName(more.select("a", "b"))
 
@@ -180,22 +194,23 @@ def near_duplicates(
         yield from all_shingle_sets(batch.column(0), shingle_words)
 
     filters = spark.sparkContext.broadcast(seen_filters(docs.select("text"), counted, (2, _OFTEN), log2_slots, 1))
-    shape = T.StructType().add("size", "long").add("set_a", "long").add("set_b", "long").add("alone", "long").add("signatures", T.ArrayType(T.LongType()))
+    shape = T.StructType().add("size", "long").add("set_a", "long").add("set_b", "long").add("alone", "long").add("signatures", T.ArrayType(T.LongType())).add("parity", T.ArrayType(T.LongType()))
 
     @F.arrow_udf(returnType=shape)
     def described(texts: pa.Array) -> pa.Array:
-        size, digests, alone, found = [], [], [], []
+        size, digests, alone, found, parities = [], [], [], [], []
         for own in all_shingle_sets(texts, shingle_words):
             n, signatures = prefix_signatures(own, filters.value, percent)
             size.append(len(own))
             digests.append((int(own.sum(dtype=np.uint64)), int(mix(own).sum(dtype=np.uint64))))
             alone.append(n)
             found.append(signatures)
+            parities.append(parity(own) if len(signatures) else None)
         ends = np.zeros(len(found) + 1, np.int32)
         np.cumsum([len(x) for x in found], out=ends[1:])
         values = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
         digest = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
-        columns = [pa.array(size, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]), pa.array(alone, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))]
+        columns = [pa.array(size, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]), pa.array(alone, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(parities, pa.list_(pa.int64()))]
         return pa.StructArray.from_arrays(columns, shape.names)
 
     every = stored(
@@ -203,7 +218,7 @@ def near_duplicates(
     )
     same = ["size", "set_a", "set_b"]
     classes = stored(every.where("size > 0").groupBy(*same).agg(F.min("node").alias("first")), "classes")
-    nodes = every.where("size(signatures) > 0").join(classes, same).where("node = first").select("node", "size", "alone", "signatures", "text")
+    nodes = every.where("size(signatures) > 0").join(classes, same).where("node = first").select("node", "size", "alone", "signatures", "parity", "text")
     found = components(_links(stored(nodes, "nodes"), percent, shingle_words))
     named = every.select("node", *same).join(classes, same, "left").join(found.toDF("first", "component"), "first", "left")
     return named.select(F.col("node").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "first", "node").alias("component_id"))
