@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,15 +70,14 @@ def parity(own: np.ndarray) -> np.ndarray:
 def _overlaps(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """(a, b, shared, total) for pairs (a, b): the sizes of intersection and union of their shingle sets.
 
-    Texts of all b come to the text of their a, streamed through one task; many b of one a are dealt to
+    Packed texts of all b come to the text of their a, streamed through one task; many b of one a are dealt to
     several tasks.
     """
     tasks = F.ceil(F.col("n") / 512).cast("int")
     counts = pairs.groupBy("a").agg(F.count("*").alias("n"))
     dealt = pairs.join(counts, "a").select("a", "b", F.pmod(F.xxhash64("b"), tasks).cast("int").alias("task"))
-    text = texts.select("node", "text")
-    heads = counts.select("a", F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task")).join(text, F.col("a") == F.col("node"))
-    members = dealt.join(text, F.col("b") == F.col("node"))
+    heads = counts.select("a", F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task")).join(texts, F.col("a") == F.col("node"))
+    members = dealt.join(texts, F.col("b") == F.col("node"))
     both = heads.select("a", "task", F.lit(None).cast(pairs.schema["b"].dataType).alias("b"), "text").unionByName(members.select("a", "task", "b", "text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +85,8 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFra
         for batch in batches:
             rows, shared, total = [], [], []
             is_head = batch.column(2).is_null().to_pylist()
-            for row, own in enumerate(all_shingle_sets(batch.column(3), shingle_words)):
+            unpacked = pa.array([zlib.decompress(text) for text in batch.column(3).to_pylist()], pa.large_binary())
+            for row, own in enumerate(all_shingle_sets(unpacked, shingle_words)):
                 if is_head[row]:
                     head = own
                     continue
@@ -101,8 +102,8 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFra
     return both.repartition("a", "task").sortWithinPartitions("a", "task", F.col("b").asc_nulls_first()).mapInArrow(compare, schema)
 
 
-def _links(nodes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Links (a, b) that connect all nodes that similar pairs connect.
+def _links(nodes: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """Links (a, b) that connect all nodes that similar pairs connect; ``texts`` has their packed texts.
 
     Documents that share a signature are compared with one of them, the leader: the one with the fewest
     shingles of its own, which copies with edits gather around.  Jaccard distance obeys the triangle
@@ -129,7 +130,7 @@ def _links(nodes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
             met = rows.join(heads.drop("part", "n"), "signature")
         met = stored(met, "met")
         pairs = met.where("node <> a").where(may_be).select("a", F.col("node").alias("b")).distinct()
-        done = stored(_overlaps(stored(pairs, "pairs"), nodes, shingle_words), "overlaps")
+        done = stored(_overlaps(stored(pairs, "pairs"), texts, shingle_words), "overlaps")
         verified.append(done)
         linked = done.where(f"100 * shared >= {percent} * total").select("a", F.col("b").alias("node"), F.lit(True).alias("linked"))
         rest = met.join(linked, ["a", "node"], "left").withColumn("settled", F.coalesce("linked", F.col("node") == F.col("a")))
@@ -142,7 +143,7 @@ def _links(nodes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     other = rows.select("signature", F.col("node").alias("a"), F.col("size").alias("other_size"), F.col("alone").alias("other_alone"), F.col("parity").alias("other_parity"))
     pairs = rows.join(other, "signature").where("a < node").where(may_link).where(few_apart)
     pairs = stored(pairs.select("a", F.col("node").alias("b")).distinct(), "pairs")
-    verified.append(stored(_overlaps(pairs, nodes, shingle_words), "overlaps"))
+    verified.append(stored(_overlaps(pairs, texts, shingle_words), "overlaps"))
 
     led = verified[0].unionByName(verified[1])
     is_link = f"100 * shared >= {percent} * total"
@@ -163,7 +164,7 @@ def _links(nodes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     common = "(least(shared, other_shared) + least(size - shared - alone, other_size - other_shared - other_alone))"
     may_link_here = f"100 * {common} >= {percent} * (size + other_size - {common})"
     pairs = missed.join(around, "leader").where(may_link_here).where(few_apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _overlaps(stored(pairs, "pairs"), nodes, shingle_words).where(is_link)
+    more = _overlaps(stored(pairs, "pairs"), texts, shingle_words).where(is_link)
     return links.select("a", "b").unionByName(more.select("a", "b"))
 
 
@@ -194,32 +195,32 @@ def near_duplicates(
         yield from all_shingle_sets(batch.column(0), shingle_words)
 
     filters = spark.sparkContext.broadcast(seen_filters(docs.select("text"), counted, (2, _OFTEN), log2_slots, 1))
-    shape = T.StructType().add("size", "long").add("set_a", "long").add("set_b", "long").add("alone", "long").add("signatures", T.ArrayType(T.LongType())).add("parity", T.ArrayType(T.LongType()))
+    shape = T.StructType().add("size", "long").add("set_a", "long").add("set_b", "long").add("alone", "long").add("signatures", T.ArrayType(T.LongType())).add("parity", T.ArrayType(T.LongType())).add("text", "binary")
 
     @F.arrow_udf(returnType=shape)
     def described(texts: pa.Array) -> pa.Array:
-        size, digests, alone, found, parities = [], [], [], [], []
-        for own in all_shingle_sets(texts, shingle_words):
+        size, digests, alone, found, parities, packed = [], [], [], [], [], []
+        for text, own in zip(texts, all_shingle_sets(texts, shingle_words), strict=True):
             n, signatures = prefix_signatures(own, filters.value, percent)
             size.append(len(own))
             digests.append((int(own.sum(dtype=np.uint64)), int(mix(own).sum(dtype=np.uint64))))
             alone.append(n)
             found.append(signatures)
             parities.append(parity(own) if len(signatures) else None)
+            packed.append(zlib.compress(text.as_py().encode(), 1) if len(signatures) else None)
         ends = np.zeros(len(found) + 1, np.int32)
         np.cumsum([len(x) for x in found], out=ends[1:])
         values = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
         digest = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
-        columns = [pa.array(size, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]), pa.array(alone, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(parities, pa.list_(pa.int64()))]
+        columns = [pa.array(size, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]), pa.array(alone, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(parities, pa.list_(pa.int64())), pa.array(packed, pa.binary())]
         return pa.StructArray.from_arrays(columns, shape.names)
 
-    every = stored(
-        docs.withColumn("own", described("text")).select("node", "own.*", F.when(F.size("own.signatures") > 0, F.col("text")).alias("text")), "shingles"
-    )
+    every = stored(docs.select("node", described("text").alias("own")).select("node", "own.*"), "shingles")
     same = ["size", "set_a", "set_b"]
     classes = stored(every.where("size > 0").groupBy(*same).agg(F.min("node").alias("first")), "classes")
-    nodes = every.where("size(signatures) > 0").join(classes, same).where("node = first").select("node", "size", "alone", "signatures", "parity", "text")
-    found = components(_links(stored(nodes, "nodes"), percent, shingle_words))
+    nodes = every.where("size(signatures) > 0").join(classes, same).where("node = first").select("node", "size", "alone", "signatures", "parity")
+    texts = every.where("text is not null").select("node", "text")
+    found = components(_links(stored(nodes, "nodes"), texts, percent, shingle_words))
     named = every.select("node", *same).join(classes, same, "left").join(found.toDF("first", "component"), "first", "left")
     return named.select(F.col("node").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "first", "node").alias("component_id"))
 

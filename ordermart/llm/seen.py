@@ -64,12 +64,13 @@ def seen_filters(
         block = (at >> np.uint64(block_bits)).astype(np.int32)
         own, first = np.unique(block, return_index=True)
         low = (at & np.uint64((1 << block_bits) - 1)).astype(np.uint16)
+        # Gaps between slots mostly fit into a byte: high bytes, low bytes and counts, each kept together, shrink well in the shuffle.
+        gap = np.diff(low, prepend=low[:1])
+        gap[first] = low[first]
+        columns = np.stack([(gap >> 8).astype(np.uint8), gap.astype(np.uint8), times])
         cuts = np.append(first, len(at)).tolist()
-        parts = list(zip(cuts[:-1], cuts[1:], strict=True))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(own), pa.array([low[a:b].tobytes() for a, b in parts]), pa.array([times[a:b].tobytes() for a, b in parts])],
-            ["block", "at", "times"],
-        )
+        parts = [columns[:, a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(own), pa.array(parts)], ["block", "slots"])
 
     def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = [], 0
@@ -91,19 +92,20 @@ def seen_filters(
 
         block, count = None, np.zeros(1 << block_bits, np.uint16)
         for batch in batches:
-            for b, at, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for b, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if b != block:
                     if block is not None:
                         yield result()
                     block = b
                     count[:] = 0
-                at = np.frombuffer(at, np.uint16)
-                count[at] = np.minimum(count[at] + np.frombuffer(times, np.uint8), 255)
+                high, gap, times = np.frombuffer(part, np.uint8).reshape(3, -1)
+                at = np.cumsum(high * np.uint16(256) + gap, dtype=np.uint16)
+                count[at] = np.minimum(count[at] + times, 255)
         if block is not None:
             yield result()
 
     rows = (
-        docs.mapInArrow(touched, "block int, at binary, times binary")
+        docs.mapInArrow(touched, "block int, slots binary")
         .repartition("block")
         .sortWithinPartitions("block")
         .mapInArrow(counted, "block int, bits binary")
