@@ -44,15 +44,6 @@ def as_decimal(c: str | Column, precision: int = 20, scale: int = 0) -> Column:
     return col(c).cast(T.DecimalType(precision, scale))
 
 
-def safe_divide(num: str | Column, den: str | Column, default=0) -> Column:
-    """``num / den``, or ``default`` when the denominator is 0 or NULL.
-
-    A NULL numerator over a valid denominator stays NULL.
-    """
-    den = col(den)
-    return F.when(den.isNull() | (den == 0), F.lit(default)).otherwise(col(num) / den)
-
-
 def round_div(num: Column, den: Column, places: int, den_scale: int = 0) -> Column:
     """``num / den`` rounded half away from zero to ``places``, exactly (NULL when den is 0 or NULL).
 

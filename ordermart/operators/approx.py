@@ -1,8 +1,7 @@
 """Approximate aggregates for volumes where exact answers cost a shuffle of everything.
 
-* distinct counts: HyperLogLog++ sketches per group, with groups small
-  enough to count exactly replaced by an exact count (cheap, since they are
-  small by definition);
+* distinct counts: one theta sketch per group, exact for all but very large
+  groups;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``) per group;
 * heavy hitters: per-key counts with map-side combine, so only one row per
   key and map task is shuffled;
@@ -18,39 +17,15 @@ from pyspark.sql import functions as F
 from ordermart.functions.expressions import QUINTILE_BOUNDS
 
 
-def approx_distinct_by_group(
-    df: DataFrame, keys: list[str], column: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Estimated distinct non-NULL ``column`` per group; exact where the estimate is small.
+def approx_distinct_by_group(df: DataFrame, keys: list[str], column: str, log2_entries: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL ``column`` per group, in one aggregation.
 
-    Every group present in ``df`` appears, even if all its values are NULL (estimate 0).
+    A theta sketch keeps up to ``2 ** log2_entries`` hashes and is exact below that; beyond, its relative standard
+    error is ``2 ** (-log2_entries / 2)``.  Every group present in ``df`` appears, even if all its values are NULL
+    (estimate 0).
     """
-    sketches = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_estimate"))
-    small = sketches.where(F.col("_estimate") <= exact_below).select(*keys)
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(small[k])
-        cond = c if cond is None else cond & c
-    exact = (
-        df.join(small, cond, "left_semi")
-        .where(F.col(column).isNotNull())
-        .select(*keys, column)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    cond = None
-    for k in keys:
-        c = sketches[k].eqNullSafe(exact[k])
-        cond = c if cond is None else cond & c
-    joined = sketches.join(exact, cond, "left")
-    return joined.select(
-        *[sketches[k] for k in keys],
-        F.when(sketches["_estimate"] <= exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_estimate"))
-        .cast("double")
-        .alias("estimate"),
-    )
+    sketch = F.theta_sketch_agg(column, log2_entries)
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 
 def approx_quantiles_by_group(
@@ -67,16 +42,12 @@ def approx_quantiles_by_group(
 def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their row counts and share.
 
-    One pass over the data builds per-key counts (combined map-side); the total
-    is then summed from that much smaller table.
+    One pass over the data builds per-key counts (combined map-side); the total is a scalar subquery over the
+    same counts, whose shuffle Spark reuses.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("lines_estimate"))
-    total = counts.agg(F.sum("lines_estimate")).first()[0] or 0
-    if total == 0:
-        return counts.limit(0).withColumn("share_estimate", F.lit(0.0))
-    return counts.where(F.col("lines_estimate") >= F.lit(min_share * total)).withColumn(
-        "share_estimate", F.col("lines_estimate") / F.lit(float(total))
-    )
+    total = counts.agg(F.sum("lines_estimate").cast("double")).scalar()
+    return counts.where(F.col("lines_estimate") >= total * F.lit(min_share)).withColumn("share_estimate", F.col("lines_estimate") / total)
 
 
 def _rows_past(bound: float, n: int) -> int:

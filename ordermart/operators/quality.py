@@ -10,11 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_counts(models: dict[str, DataFrame], names: Sequence[str]) -> DataFrame:
+    """Rows of each named model: ``model_name, rows_checked``."""
+    counts = [models[name].agg(F.count(F.lit(1)).alias("rows_checked")).select(F.lit(name).alias("model_name"), "rows_checked") for name in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def not_null_violations(df: DataFrame, columns: Sequence[str], id_columns: Sequence[str]) -> DataFrame:
     """One row per input row and listed column that is NULL there (``column_name``)."""
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))

@@ -19,6 +19,7 @@ The distinct-value table is then joined back to the rows null-safely.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +45,15 @@ def _bucket_bounds(values: DataFrame, column: str, buckets: int) -> list[float]:
     return sorted(set(b for b in bounds if b is not None))
 
 
+def _with_bucket(df: DataFrame, column: str, bounds: list[float]) -> DataFrame:
+    """Add ``_raw``, the number of bucket cuts up to the value of ``column``, found by binary search."""
+    if not bounds:
+        return df.withColumn("_raw", F.lit(0))
+    splits = [-float("inf"), *bounds, float("inf")]
+    found = Bucketizer(splits=splits, inputCol="_num", outputCol="_raw", handleInvalid="keep")
+    return found.transform(df.withColumn("_num", _numeric(df, column))).drop("_num")
+
+
 def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
@@ -77,12 +87,10 @@ def value_ranks(
     if bounds is None:
         bounds = _bucket_bounds(counts, column, buckets or default_buckets(df))
     v = F.col(column)
-    num = _numeric(counts, column)
-    raw_bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < num)) if bounds else F.lit(0)
     top = len(bounds)
-    ordered_bucket = (F.lit(top) - raw_bucket) if descending else raw_bucket
-    null_pos = F.lit(-1) if nulls_first else F.lit(top + 1)
-    bucketed = counts.withColumn("_b", F.when(v.isNull(), null_pos).otherwise(ordered_bucket).cast("int"))
+    ordered_bucket = (F.lit(top) - F.col("_raw")) if descending else F.col("_raw")
+    null_pos = F.lit(-1) if nulls_first else F.lit(top + 2)
+    bucketed = _with_bucket(counts, column, bounds).withColumn("_b", F.when(v.isNull(), null_pos).otherwise(ordered_bucket).cast("int"))
 
     order = v.desc_nulls_first() if descending else v.asc_nulls_first()
     if not nulls_first:
@@ -123,6 +131,18 @@ def with_percent_rank(
     return df.join(ranks, df[column].eqNullSafe(ranks["_rank_value"]), "left").drop("_rank_value")
 
 
+def rank_score(df: DataFrame, column: str, shares: tuple[float, ...], bounds: list[float] | None = None) -> Column:
+    """1, plus one for each of ``shares`` that the percent rank of ``column`` over ``df`` exceeds (NULL first).
+
+    Rank grows with the value, so one value for each share decides: the smallest one ranked above it.  A scalar
+    subquery finds these few values, and no row of the table is joined or sorted for its score.
+    """
+    rank = F.col("rows_before").cast("double") / F.greatest(F.col("total") - 1, F.lit(1)).cast("double")
+    smallest = [F.min(F.when(rank > F.lit(share), F.col(column))) for share in shares]
+    cuts = value_ranks(df, column, bounds=bounds).agg(F.array(*smallest).alias("cuts")).scalar()
+    return sum((F.when(F.col(column) >= cuts[k], 1).otherwise(0) for k in range(len(shares))), F.lit(1)).cast("int")
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:
     """Keep the first row per key in the given ordering (a top-1 per group)."""
     w = Window.partitionBy(*keys).orderBy(*order_by)
@@ -143,16 +163,15 @@ def global_running_totals(df: DataFrame, order: list[tuple[str, bool]], value: s
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     first, first_desc = order[0]
     bounds = _bucket_bounds(df.select(first), first, buckets)
-    num = _numeric(df, first)
-    raw_bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < num)) if bounds else F.lit(0)
     top = len(bounds)
-    bucket = (F.lit(top) - raw_bucket) if first_desc else raw_bucket
+    bucket = (F.lit(top) - F.col("_raw")) if first_desc else F.col("_raw")
     bucket = F.when(F.col(first).isNull(), F.lit(-1)).otherwise(bucket).cast("int")
     sort = [F.col(c).desc_nulls_first() if d else F.col(c).asc_nulls_first() for c, d in order]
     within = Window.partitionBy("_b").orderBy(*sort)
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bucketed = (
-        df.withColumn("_b", bucket)
+        _with_bucket(df, first, bounds)
+        .withColumn("_b", bucket)
         .withColumn("_rn", F.row_number().over(within))
         .withColumn("_run", F.sum(value).over(upto))
     )
@@ -169,5 +188,5 @@ def global_running_totals(df: DataFrame, order: list[tuple[str, bool]], value: s
         bucketed.join(F.broadcast(offsets), "_b")
         .withColumn("position", F.col("_row_offset") + F.col("_rn"))
         .withColumn("running_total", F.col("_sum_offset") + F.col("_run"))
-        .drop("_b", "_rn", "_run", "_row_offset", "_sum_offset")
+        .drop("_b", "_raw", "_rn", "_run", "_row_offset", "_sum_offset")
     )

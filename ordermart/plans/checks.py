@@ -15,9 +15,11 @@ from pyspark.sql import types as T
 
 from ordermart.functions.expressions import MARKET_SEGMENTS, ORDER_STATUSES, RETURN_FLAGS, as_timestamp
 from ordermart.operators import quality as Q
+from ordermart.operators.ranking import latest_per_key
 from ordermart.operators.staging import load_staged
+from ordermart.plans.models import location_root
 from ordermart.sources import schemas as S
-from ordermart.sources.io import read_raw, read_source
+from ordermart.sources.io import append_rows, read_appended, read_raw, read_source
 
 # ---------------------------------------------------------------- violation lists
 
@@ -96,25 +98,39 @@ def check_relationships(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- the rule suite
 
 
-def append_results(results: DataFrame, history_root: str, run_at: dt.datetime) -> DataFrame:
-    """Append one run's results, stamped with its run time, to the result history."""
-    stamped = results.withColumn("run_at", F.lit(run_at).cast("timestamp_ntz"))
-    stamped.write.mode("append").parquet(history_root)
-    return stamped
+HISTORY_SCHEMA = T.StructType([*S.RULE_RESULTS.schema.fields, T.StructField("logged_at", T.TimestampNTZType())])
+
+
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def rule_history_path(spark: SparkSession, location: str, workdir: str | None = None) -> str:
+    """Where the test runs over one source location keep their results."""
+    return f"{location_root(spark, location, workdir)}/rule_history"
+
+
+def rule_history(spark: SparkSession, path: str) -> DataFrame:
+    """Results of all stored test runs, as in ``rule_results``; a run repeated under its time replaces the earlier one."""
+    stored = read_appended(spark, path, HISTORY_SCHEMA)
+    newest = latest_per_key(stored, ["run_at", "model_name", "column_name", "test_name"], [F.col("logged_at").desc()])
+    return newest.drop("logged_at")
 
 
 def run_rules(spark: SparkSession, models: dict[str, DataFrame], rule_set, history_root: str | None, run_at=None) -> DataFrame:
-    """Evaluate a rule set; the per-rule report is appended to the result history.
+    """Evaluate a rule set; its results, with the rows checked, are appended to the result history.
 
     The report has one row per rule, a bounded result, so it is collected once
     and the history and the caller see the same run.
     """
     results = Q.with_status(Q.evaluate_rules(models, rule_set))
-    report = spark.createDataFrame(results.collect(), schema=results.schema)
+    found = results.collect()
     if history_root:
-        run_at = as_timestamp(run_at) or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        append_results(report, history_root, run_at)
-    return report
+        run_at, logged_at = as_timestamp(run_at) or utc_now(), utc_now()
+        checked = {r["model_name"]: r["rows_checked"] for r in Q.row_counts(models, rule_set.models).collect()}
+        rows = [(run_at, r["model_name"], r["column_name"], r["test_name"], r["failures"], checked[r["model_name"]], r["status"], logged_at) for r in found]
+        append_rows(spark, history_root, rows, HISTORY_SCHEMA)
+    return spark.createDataFrame(found, schema=results.schema)
 
 
 # ---------------------------------------------------------------- raw-source checks
@@ -236,6 +252,12 @@ def source_freshness(
     )
 
 
+def stored_quality_trend(spark: SparkSession, location: str, lookback: int = 3, workdir: str | None = None) -> DataFrame:
+    """:func:`quality_trend` over the source's results and those of all test runs stored since."""
+    own = rule_history(spark, rule_history_path(spark, location, workdir))
+    return quality_trend(spark, location, lookback, read_source(spark, location, "rule_results").unionByName(own))
+
+
 #: JSON times are cut to milliseconds otherwise.
 MICROSECONDS = {name: "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" for name in ("timestampFormat", "timestampNTZFormat")}
 
@@ -268,7 +290,10 @@ def duplicate_load_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quality_trend(spark: SparkSession, location: str, lookback: int = 3, results: DataFrame | None = None) -> DataFrame:
-    """Rules whose failure rate rose strictly over each of their last ``lookback`` usable runs."""
+    """Rules whose failure rate rose strictly over each of their last ``lookback`` usable runs.
+
+    ``results`` are by default the source's ``rule_results``; see :func:`stored_quality_trend` for later test runs.
+    """
     rr = results if results is not None else read_source(spark, location, "rule_results")
     rule = ["model_name", "column_name", "test_name"]
     usable = (

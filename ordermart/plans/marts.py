@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.expressions import (
+    QUINTILE_BOUNDS,
     as_date,
     calendar_buckets,
     customer_tier,
@@ -15,11 +16,10 @@ from ordermart.functions.expressions import (
     int_mean,
     mean,
     month_start,
-    quintile_score,
     rfm_segment,
 )
 from ordermart.operators.aggregates import conditional_counts, distinct_counts, ratio_of_sums
-from ordermart.operators.ranking import bucket_bounds_for, with_percent_rank
+from ordermart.operators.ranking import bucket_bounds_for, rank_score
 
 MART_ORDERS_COLUMNS = (
     "order_id",
@@ -141,14 +141,12 @@ def mart_customers_rfm(mart_customers_df: DataFrame, as_of: dt.date | str) -> Da
     # Recency ranks on the last order date itself: days since it is a strictly
     # decreasing function of that date, so the order is the same for any as_of.
     ranked = ["last_order_date", "total_orders", "lifetime_revenue"]
-    cuts = bucket_bounds_for(mart_customers_df, ranked)
-    df = with_percent_rank(df, "last_order_date", "_r_pct", bounds=cuts["last_order_date"])
-    df = with_percent_rank(df, "total_orders", "_f_pct", bounds=cuts["total_orders"])
-    df = with_percent_rank(df, "lifetime_revenue", "_m_pct", bounds=cuts["lifetime_revenue"])
+    bounds = bucket_bounds_for(mart_customers_df, ranked)
+    recency, frequency, monetary = (rank_score(mart_customers_df, c, QUINTILE_BOUNDS, bounds[c]) for c in ranked)
     scored = (
-        df.withColumn("recency_score", quintile_score("_r_pct"))
-        .withColumn("frequency_score", quintile_score("_f_pct"))
-        .withColumn("monetary_score", quintile_score("_m_pct"))
+        df.withColumn("recency_score", recency)
+        .withColumn("frequency_score", frequency)
+        .withColumn("monetary_score", monetary)
         .withColumn("rfm_score", (F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")).cast("int"))
         .withColumn("rfm_segment", rfm_segment("rfm_score"))
     )

@@ -123,20 +123,10 @@ def revenue_growth(monthly: DataFrame) -> DataFrame:
     """Month-on-month gross revenue change per region and segment."""
     keys = ["region_name", "market_segment"]
     rev = monthly.groupBy("order_month", *keys).agg(F.sum("gross_revenue").cast("decimal(32,2)").alias("revenue"))
-    prev = rev.select(
-        F.add_months("order_month", 1).alias("_next_month"),
-        F.col("region_name").alias("_r"),
-        F.col("market_segment").alias("_s"),
-        F.col("revenue").alias("prev_revenue"),
-    )
-    joined = rev.join(
-        prev,
-        (rev["order_month"] == prev["_next_month"])
-        & rev["region_name"].eqNullSafe(prev["_r"])
-        & rev["market_segment"].eqNullSafe(prev["_s"]),
-        "left",
-    )
-    return joined.select(
+    by_month = Window.partitionBy(*keys).orderBy("order_month")
+    follows = F.lag("order_month").over(by_month) == F.add_months("order_month", -1)
+    with_previous = rev.withColumn("prev_revenue", F.when(follows, F.lag("revenue").over(by_month)))
+    return with_previous.select(
         "order_month",
         *keys,
         "revenue",

@@ -19,6 +19,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ordermart.sources.schemas import SOURCES, SourceTable
 
@@ -95,6 +96,18 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def append_rows(spark: SparkSession, path: str, rows: list[tuple], schema: StructType) -> None:
+    """Append a few rows, such as log entries, to the Parquet folder ``path`` as one file."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What :func:`append_rows` has written to ``path`` so far; no rows if nothing was."""
+    if any(not name.startswith(("_", ".")) for name in _list_names(spark, path)):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 # --------------------------------------------------------------------------
 # Versioned tables on any Hadoop-compatible file system.
 

@@ -153,6 +153,18 @@ RULE_RESULTS = _table(
     ("status", STR, "status"),
 )
 
+REFRESH_LOG = _table(
+    "refresh_log",
+    ("run_at", TS, "run_at"),
+    ("stage", STR, "stage"),
+    ("status", STR, "status"),
+    ("failed_rules", LONG, "failed_rules"),
+    ("started_at", TS, "started_at"),
+    ("ended_at", TS, "ended_at"),
+    ("error", STR, "error"),
+    ("logged_at", TS, "logged_at"),
+)
+
 SOURCES: dict[str, SourceTable] = {
     t.name: t
     for t in (
@@ -165,6 +177,7 @@ SOURCES: dict[str, SourceTable] = {
         ORDER_LINES,
         ORDER_UPDATES,
         RULE_RESULTS,
+        REFRESH_LOG,
     )
 }
 

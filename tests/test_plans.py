@@ -39,10 +39,10 @@ def test_no_forbidden_operators_and_no_global_exchange(spark, sf001, name):
 
 def test_ranked_outputs_use_only_bounded_global_steps(spark, sf001):
     m = Models(spark, sf001)
-    # The only global steps are over per-bucket offset tables, whose rows are buckets:
-    # one per ranked measure (three for RFM, one for the Pareto view).
+    # The only global steps are over per-bucket offset tables, whose rows are buckets, and merges of the cut
+    # values.  RFM has both for three measures; its plan shows them for each of four cuts, but runs them once.
     for df, ranked in (
-        (marts.mart_customers_rfm(m.mart_customers, "2025-06-30"), 3),
+        (marts.mart_customers_rfm(m.mart_customers, "2025-06-30"), 3 * 4 * 2),
         (reports.revenue_concentration(m.mart_customers), 1),
     ):
         plan = plan_of(df)

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.operators.quality import Rule, RuleSet
 from ordermart.operators.staging import load_staged
 from ordermart.plans import checks, pipeline
 from ordermart.sources.io import SourceContractError, read_source
@@ -171,14 +172,53 @@ def test_daily_refresh_stops_or_reports(spark, sf001):
 
     report = {r["stage"]: r["status"] for r in pipeline.daily_refresh(spark, sf001, on_failure="report", workdir=workdir).collect()}
     assert report["test_staging"] == "fail" and report["build_marts"] == "pass" and report["snapshot"] == "pass"
-    runs = spark.read.parquet(pipeline.Warehouse(spark, sf001, workdir).run_log)
-    assert runs.select("run_at").distinct().count() == 2 and runs.count() == 10
     first = pipeline.Warehouse(spark, sf001, workdir).table("mart_orders").read()
     pipeline.daily_refresh(spark, sf001, on_failure="report", workdir=workdir)
     second = pipeline.Warehouse(spark, sf001, workdir).table("mart_orders").read()
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
 
 
+def test_run_log_keeps_the_last_attempt_and_errors(spark, sf0001, monkeypatch):
+    workdir, run_at = tempfile.mkdtemp(prefix="refresh-", dir="/tmp"), dt.datetime(2030, 1, 1, 6)
+
+    def logged():
+        rows = pipeline.pipeline_run_log(spark, sf0001, workdir).where(F.col("run_at") == F.lit(run_at)).collect()
+        assert len({r["stage"] for r in rows}) == len(rows)
+        return {r["stage"]: r for r in rows}
+
+    def broken(*_):
+        raise RuntimeError("no space left")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline.Warehouse, "build_marts", broken)
+        with pytest.raises(RuntimeError):
+            pipeline.daily_refresh(spark, sf0001, run_at=run_at, on_failure="report", workdir=workdir)
+    first = logged()
+    assert first["build_marts"]["status"] == "error" and first["build_marts"]["error"] == "no space left"
+    assert first["build_marts"]["run_seconds"] >= 0 and "snapshot" not in first
+
+    # Started again under the same time, the run replaces what was logged and stored before.
+    pipeline.daily_refresh(spark, sf0001, run_at=run_at, workdir=workdir)
+    second = logged()
+    assert second["test_staging"]["status"] == "fail" and second["test_staging"]["failed_rules"] > 0
+    assert {second[s]["status"] for s in ("build_marts", "test_marts", "snapshot")} == {"skipped"}
+    history = checks.rule_history(spark, checks.rule_history_path(spark, sf0001, workdir))
+    assert history.count() == history.select("model_name", "column_name", "test_name").distinct().count()
+
+
+def test_stored_runs_reach_the_trend(spark, sf0001):
+    rules = RuleSet([Rule("stg_orders", "customer_id", "not_null")])
+    workdir = tempfile.mkdtemp(prefix="trend-", dir="/tmp")
+    path = checks.rule_history_path(spark, sf0001, workdir)
+    for day in range(1, 5):
+        model = spark.range(100).select(F.when(F.col("id") >= day, F.col("id")).alias("customer_id"))
+        for _ in range(2):
+            checks.run_rules(spark, {"stg_orders": model}, rules, path, dt.datetime(2030, 1, day))
+    trend = checks.stored_quality_trend(spark, sf0001, workdir=workdir)
+    row = trend.where("model_name = 'stg_orders' and column_name = 'customer_id' and test_name = 'not_null'").first()
+    assert row["rising"] is True and row["last_rate"] == 0.04
+
+
 def test_build_models_counts(spark, sf001):
     got = {r["model"]: (r["materialized"], r["row_count"]) for r in pipeline.build_models(spark, sf001, workdir=tempfile.mkdtemp(dir="/tmp")).collect()}
     assert len(got) == 12
