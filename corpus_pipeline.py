@@ -17,8 +17,9 @@ from ordermart.llm.mixing import mixed
 from ordermart.llm.near import without_near_duplicates
 from ordermart.llm.shared import stored
 
-#: Text that resembles no language: numbers, markup or encoded data.  Prose scores over 0.6, also in single words.
-MIN_LANGUAGE_SCORE = 0.4
+#: Lowest score of text in a known language.  Its documents score over 0.38, also short ones; other languages in
+#: the same script stay near 0.2, other scripts under 0.05.
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

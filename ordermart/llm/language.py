@@ -89,33 +89,44 @@ def learn_profiles(
 
 
 class _Ranker:
-    """Out-of-place distances of texts to all profiles, for the n-grams that any profile holds."""
+    """Out-of-place distances of texts to all profiles."""
 
     def __init__(self, profiles: Profiles):
         self.size = profiles.size
         known = np.unique(np.concatenate([np.array(g, np.int64) for g in profiles.grams]))
-        self.place = np.full(1 << 24, -1, np.int32)
+        # N-grams that no profile holds share the last place.
+        self.place = np.full(1 << 24, len(known), np.int32)
         self.place[known] = np.arange(len(known))
-        self.ranks = np.full((len(profiles.grams), len(known)), self.size, np.int32)
+        self.ranks = np.full((len(profiles.grams), len(known) + 1), self.size, np.int32)
         for lang, grams in enumerate(profiles.grams):
             self.ranks[lang, self.place[grams]] = np.arange(len(grams))
 
+    def _ranked(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, rank, n-gram) of the most frequent n-grams of each text; of equally frequent ones, lower codes first."""
+        owner = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64) << np.uint64(24), np.diff(offsets))
+        keys = np.sort(np.concatenate([owner[grams > 0] | grams[grams > 0] for grams in _grams(data, offsets)]))
+        first = np.flatnonzero(np.diff(keys, prepend=np.uint64(0)))
+        keys, times = keys[first], np.diff(first, append=len(keys)).astype(np.uint64)
+        most = times.max(initial=np.uint64(0))
+        bits, low = np.uint64(24 + int(most).bit_length()), np.uint64((1 << 24) - 1)
+        keys = np.sort((keys >> np.uint64(24) << bits) | (most - times << np.uint64(24)) | (keys & low))
+        doc = (keys >> bits).astype(np.int64)
+        rank = np.arange(len(keys)) - np.searchsorted(doc, np.arange(len(offsets) - 1))[doc]
+        top = rank < self.size
+        return doc[top], rank[top], (keys[top] & low).astype(np.int64)
+
     def best(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the closest profile and 1 - distance / largest possible distance."""
-        docs, known = len(offsets) - 1, self.ranks.shape[1]
-        count = np.zeros(docs * known, np.int64)
-        owner = np.repeat(np.arange(docs, dtype=np.int64) * known, np.diff(offsets))
-        for grams in _grams(data, offsets):
-            place = self.place[grams]
-            found = place >= 0
-            count += np.bincount(owner[found] + place[found], minlength=docs * known)
-        count = count.reshape(docs, known)
-        order = np.argsort(-count, axis=1, kind="stable")[:, : self.size]
-        present = np.take_along_axis(count, order, 1) > 0
-        own = np.arange(order.shape[1])
-        distance = np.stack([np.where(present, np.abs(ranks[order] - own), 0).sum(1) for ranks in self.ranks], 1)
+        """For each text, the closest profile and 1 - distance / largest possible distance.
+
+        An n-gram that a profile lacks costs the largest distance, ``size``.
+        """
+        docs = len(offsets) - 1
+        doc, own, grams = self._ranked(data, offsets)
+        place = self.place[grams]
+        distance = np.stack([np.bincount(doc, np.where(ranks[place] < self.size, np.abs(ranks[place] - own), self.size), docs) for ranks in self.ranks], 1)
         best = distance.argmin(1)
-        return best, 1 - distance[np.arange(docs), best] / np.maximum(present.sum(1) * self.size, 1)
+        largest = np.bincount(doc, minlength=docs) * self.size
+        return best, np.where(largest > 0, 1 - distance[np.arange(docs), best] / np.maximum(largest, 1), 0.0)
 
 
 def _has_letter(text: bytes) -> bool:
@@ -125,9 +136,9 @@ def _has_letter(text: bytes) -> bool:
 def with_language(docs: DataFrame, profiles: Profiles, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to ``docs``, replacing columns of these names.
 
-    A text's n-grams are ordered by frequency and compared with each profile; the score is 1 minus the
-    distance as a share of the largest possible one.  Null texts, texts without a letter, and all texts when
-    there is no profile get ``und`` and 0.
+    A text's most frequent n-grams are compared by rank with each profile; the score is 1 minus the distance
+    as a share of the largest possible one.  Null texts, texts without a letter, texts that share no n-gram
+    with a profile, and all texts when there is no profile get ``und`` and 0.
     """
     shape = T.StructType().add("lang_pred", "string").add("score", "double")
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
@@ -140,16 +151,12 @@ def with_language(docs: DataFrame, profiles: Profiles, text_col: str = "text") -
             rankers.append(_Ranker(profiles))
         texts = text_bytes(texts)
         lang, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        for row, stop, data, offsets in chunks(texts, 1 << 19) if rankers else ():
-            step = max(1, (1 << 22) // rankers[0].ranks.shape[1])
-            for lo in range(0, stop - row, step):
-                own = offsets[lo : lo + step + 1]
-                part = data[own[0] : own[-1]]
-                best, close = rankers[0].best(part, own - own[0])
-                ascii_letters = np.concatenate(([0], np.cumsum((_LETTERS[part] != 32) & (part < 128))))[own - own[0]]
-                for k, found in enumerate(np.diff(ascii_letters) > 0):
-                    if found or _has_letter(texts[row + lo + k].as_py()):
-                        lang[row + lo + k], score[row + lo + k] = profiles.languages[best[k]], close[k]
+        for row, _, data, offsets in chunks(texts, 1 << 19) if rankers else ():
+            best, close = rankers[0].best(data, offsets)
+            ascii_letters = np.concatenate(([0], np.cumsum((_LETTERS[data] != 32) & (data < 128))))[offsets]
+            for k, found in enumerate(np.diff(ascii_letters) > 0):
+                if close[k] > 0 and (found or _has_letter(texts[row + k].as_py())):
+                    lang[row + k], score[row + k] = profiles.languages[best[k]], close[k]
         return pa.StructArray.from_arrays([pa.array(lang), pa.array(score)], shape.names)
 
     own = docs.drop("lang_pred", "score").withColumn("_language", identified(text_col))

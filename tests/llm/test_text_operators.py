@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ordermart.llm import language, leaks, lines, mixing, near, passages, private, quality, scoring
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -98,6 +99,19 @@ def test_language_of_held_out_documents(spark, docs, no_docs, sf001):
     assert language.with_language(no_docs, language.learn_profiles(no_docs)).count() == 0
 
 
+def test_unknown_languages_score_low_and_are_dropped(spark, sf001):
+    known = spark.read.parquet(f"{sf001}/documents.parquet")
+    texts = ["这是一个简短的句子。", "Все люди рождаются свободными и равными в своем достоинстве и правах. " * 20, "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι"]
+    foreign = spark.createDataFrame([(-1 - k, text) for k, text in enumerate(texts)], "doc_id long, text string")
+    profiles = language.learn_profiles(known)
+    assert all(r.score < 0.1 for r in language.with_language(foreign, profiles).collect())
+    only = language.Profiles(["en"], [[ord("e"), ord("t")]], 400)
+    assert {(r.lang_pred, r.score) for r in language.with_language(foreign, only).collect()} == {("und", 0.0)}
+    kept = corpus_pipeline.known_language(spark, known.unionByName(foreign, allowMissingColumns=True), sf001)
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() > 0.99 * known.where("text rlike '[A-Za-z]'").count()
+
+
 def test_mix_reaches_targets(docs, rows, no_docs):
     got = mixing.copies_for_mix(docs).collect()
     assert len(got) == len(rows) and sorted(map(str, got)) == sorted(map(str, mixing.copies_for_mix(docs).collect()))
