@@ -167,15 +167,15 @@ def _reestimated(pieces: Pieces, words: DataFrame, ends: int) -> Pieces:
     return Pieces(pieces.strings, np.log(counts / total), float(np.log((ends + 1) / total)))
 
 
-def score_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", learn_col: str = "learn", first_rounds: int = 4, first_words: int = 200_000) -> DataFrame:
+def score_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", learn_col: str = "learn", rounds: int = 5) -> DataFrame:
     """(id, learn, n_tokens, n_known, train_tokens, base_score, score) of each document.
 
     Tokens are words, A-Z in lower case, and one end for each text; null texts are empty.  ``score`` is the
     base-10 logarithm of a text's probability: the product over its words of the sum over all segmentations
     into pieces of the vocabulary file ``vocabulary``.  Piece probabilities start from the file's scores and
-    are fitted to the documents where ``learn`` is true: ``first_rounds`` rounds on about ``first_words``
-    distinct words, then one on all.  ``base_score`` is that of a word model with add-one smoothing,
-    ``n_known`` the tokens among ``train_tokens`` learned.
+    are fitted to the documents where ``learn`` is true, in ``rounds`` rounds over all their words.
+    ``base_score`` is that of a word model with add-one smoothing, ``n_known`` the tokens among
+    ``train_tokens`` learned.
 
     Documents travel as counts of numbered words in chunks of one task's batch, so each distinct word of a
     chunk, not each word, meets the corpus counts.
@@ -219,10 +219,9 @@ def score_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", te
     tokens, distinct = tokens + ends, distinct + (ends > 0)
 
     pieces = load_pieces(vocabulary)
-    some = known.where(F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(min(1.0, first_words / max(distinct, 1)) * (1 << 30)))
-    for _ in range(first_rounds):
-        pieces = _reestimated(pieces, some, ends)
-    pieces = spark.sparkContext.broadcast(_reestimated(pieces, known, ends))
+    for _ in range(rounds):
+        pieces = _reestimated(pieces, known, ends)
+    pieces = spark.sparkContext.broadcast(pieces)
     base = float(np.log10(tokens + distinct + 1))
 
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

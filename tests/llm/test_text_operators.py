@@ -184,7 +184,15 @@ def test_lattice_sums_all_segmentations(docs, rows, no_docs):
     count = Counter(w for (doc, *_), words in zip(rows, tokens, strict=True) if doc is not None and doc % 2 == 0 for w in words)
     size = count.total() + len(count) + 1
     want = sorted((str(doc), len(w), sum(count[x] > 0 for x in w), round(sum(math.log10((count[x] + 1) / size) for x in w), 6)) for (doc, *_), w in zip(rows, tokens, strict=True))
-    got = scoring.score_documents(learn, vocabulary, first_rounds=1).collect()
+    got = scoring.score_documents(learn, vocabulary, rounds=2).collect()
     assert sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == want
     assert all(r.score < 0 and r.train_tokens == count.total() for r in got)
-    assert scoring.score_documents(no_docs.withColumn("learn", F.lit(True)), vocabulary, first_rounds=1).count() == 0
+    assert scoring.score_documents(no_docs.withColumn("learn", F.lit(True)), vocabulary, rounds=2).count() == 0
+
+
+def test_every_round_learns_from_all_words(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(scoring, "_reestimated", lambda pieces, words, ends: seen.append(words.count()) or pieces)
+    docs = spark.range(210).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 1000), k -> concat('w', id * 1000 + k)), ' ') AS text", "true AS learn")
+    scoring.score_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert seen == [210_000] * 5
