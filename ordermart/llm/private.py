@@ -30,7 +30,7 @@ CANDIDATES = [
     ("email", "", r"(?i)(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+(?:@| ?[\[(](?:at|@)[\])] ?)[A-Za-z0-9-]{1,63}+(?:(?:\.| ?[\[(](?:dot|\.)[\])] ?)[A-Za-z0-9-]{1,63}+){1,8}"),
     ("card", "", r"(?<![0-9A-Za-z])[0-9](?:[\x20-]?[0-9]){12,18}(?![0-9A-Za-z])"),
     ("phone", "", r"(?<![0-9A-Za-z.])(?:\(?[0-9]{2,5}\)?[\x20./-]){1,4}[0-9]{3,8}(?![0-9A-Za-z])"),
-    ("secret", "", r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]{0,40}[0-9])[A-Za-z0-9_/+-]{16,512}+"),
+    ("secret", "", r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,}+"),
 ]
 KINDS = ["email", "ip", "card", "phone", "secret"]
 _CONTEXT = 24
@@ -42,8 +42,8 @@ FEATURES = {
     "hex_digits": "regexp_count(found, '[0-9a-fA-F]') / length(found)",
     "separators": "regexp_count(found, '[^0-9A-Za-z]')",
     "changes": "regexp_count(found, '[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])') / length(found)",
-    "distinct": "size(array_distinct(split(found, ''))) / length(found)",
-    "luhn": _LUHN.replace("x.found", "found").join(("int(if(found rlike '[0-9]', ", ", false))")),
+    "distinct": "size(array_distinct(split(left(found, 512), ''))) / least(length(found), 512)",
+    "luhn": _LUHN.replace("x.found", "found").join(("int(if(length(found) < 64 and found rlike '[0-9]', ", ", false))")),
     "assigned": r"int(before rlike '[=:]\\s*[\"\']?$')",
     "named": r"int(before rlike '(?i)(mail|phone|tel|card|token|key|secret|password|pwd|address)[^A-Za-z]*$')",
     "quoted": r"int(before rlike '[\"\']$' and after rlike '^[\"\']')",

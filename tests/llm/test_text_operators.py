@@ -167,6 +167,15 @@ def test_private_data(spark, no_docs):
     assert private.private_spans(no_docs).count() == 0
 
 
+def test_long_secrets_are_marked_whole(spark):
+    # Made-up tokens: one of 1200 characters, one whose first digit comes late.
+    tokens = ["a1B2" * 300, "abcdefghij" * 6 + "7x"]
+    docs = spark.createDataFrame([(k, f'so token = "{x}" it is') for k, x in enumerate(tokens)], "doc_id long, text string")
+    pattern = next(x[2] for x in private.CANDIDATES if x[0] == "secret")
+    found = docs.select("doc_id", private.spans("text", "", pattern).alias("s")).collect()
+    assert {r.doc_id: [x.found for x in r.s] for r in found} == {k: [x] for k, x in enumerate(tokens)}
+
+
 def test_lattice_sums_all_segmentations(docs, rows, no_docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     pieces = scoring.load_pieces(vocabulary)
