@@ -45,11 +45,17 @@ FEATURES = {
     "distinct": "size(array_distinct(split(left(found, 512), ''))) / least(length(found), 512)",
     "luhn": _LUHN.replace("x.found", "found").join(("int(if(length(found) < 64 and found rlike '[0-9]', ", ", false))")),
     "assigned": r"int(before rlike '[=:]\\s*[\"\']?$')",
-    "named": r"int(before rlike '(?i)(mail|phone|tel|card|token|key|secret|password|pwd|address)[^A-Za-z]*$')",
     "quoted": r"int(before rlike '[\"\']$' and after rlike '^[\"\']')",
-    "plus": r"int(before rlike '[+]$')",
     "numbers_around": "int(before rlike '[0-9][^A-Za-z]*$' or after rlike '^[^A-Za-z]*[0-9]')",
+} | {f"is_{kind}": f"int(kind = '{kind}')" for kind, *_ in CANDIDATES}
+#: Words before a candidate that name its kind, and words that name something else.
+_NAMES = {
+    "card": "card|visa|mastercard|amex|karte|carte|tarjeta",
+    "phone": "phone|telephone|tel|mobile|cell|call|fax|telefon|handy|téléphone|teléfono|móvil",
+    "secret": "[a-z]*(?:token|key|secret|password|passwd|pwd)",
 }
+_OTHER_NAMES = "order|invoice|isbn|issn|version|date|page|reference|ref|article|serial|tracking|sku|commit|checksum|digest|rechnung|bestellung|facture|commande|factura|pedido"
+_DATE = r"^(?:[0-9]{1,2}[./-][0-9]{1,2}|(?:19|20)[0-9]{2})[\x20./-](?:19|20)[0-9]{2}$"
 
 
 def spans(text: Column | str, needed: str, pattern: str) -> Column:
@@ -70,15 +76,42 @@ def spans(text: Column | str, needed: str, pattern: str) -> Column:
     return F.when(text.contains(needed) & text.rlike(pattern), matched)
 
 
-def learn_detector(candidates: DataFrame, sample: int = 20_000, min_precision: float = 0.98, seed: int = 7) -> tuple[PipelineModel, dict[str, float]]:
+def _named(words: str) -> Column:
+    return F.col("before").rlike(rf"(?i)(?<![A-Za-z])(?:{words})(?: ?(?:number|no|nr))?[0-9]?[^A-Za-z0-9]*$")
+
+
+def evidence() -> Column:
+    """1 for candidates that are what their kind says, 0 for those that are not, null where nothing tells.
+
+    An exact span of the same kind confirms a candidate, one of another kind refutes it.  Otherwise the words
+    before it and its normalised form decide; the detector sees neither, so it learns the rest of the format.
+    """
+    address = F.regexp_replace(F.regexp_replace("found", r"(?i) ?[\[(](?:at|@)[\])] ?", "@"), r"(?i) ?[\[(](?:dot|\.)[\])] ?", ".")
+    is_address = address.rlike(r"^[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$")
+    digits = F.length(F.regexp_replace("found", "[^0-9]", ""))
+    mixed = F.col("found").rlike("[0-9][A-Za-z]|[A-Za-z][0-9]")
+    named = {kind: _named(words) for kind, words in _NAMES.items()}
+    other = {kind: _named("|".join([_OTHER_NAMES, *[words for k, words in _NAMES.items() if k != kind]])) for kind in _NAMES}
+    rules = {
+        "email": (is_address, ~is_address),
+        "card": (named["card"], other["card"]),
+        "phone": (named["phone"], other["phone"] | ~digits.between(7, 15) | F.col("found").rlike(_DATE)),
+        "secret": (named["secret"], ~named["secret"] & (other["secret"] | ~mixed)),
+    }
+    label = F.when(F.col("confirmed"), 1.0).when(F.col("exact"), 0.0)
+    for kind, (yes, no) in rules.items():
+        label = label.when((F.col("kind") == kind) & yes & ~no, 1.0).when((F.col("kind") == kind) & no & ~yes, 0.0)
+    return label
+
+
+def learn_detector(candidates: DataFrame, sample: int = 20_000, min_precision: float = 0.98, seed: int = 7) -> tuple[PipelineModel | None, dict[str, float]]:
     """Boosted trees over format and context of candidates, and the probability that each kind must reach.
 
-    No labels are needed: a candidate that an exact pattern confirms, or whose context names what it is, is a
-    positive; the others count as negative.  About ``sample`` candidates are used, by a hash of their text;
+    Candidates are labelled by :func:`evidence`; those without any are left out.  About ``sample`` candidates are used, by a hash of their text;
     a fifth of them is held out to calibrate thresholds, the lowest with a precision of ``min_precision``.
     """
-    count = candidates.count()
-    labelled = candidates.withColumn("label", (F.col("exact") | ((F.col("kind") == "secret") & (F.col("named") == 1))).cast("double"))
+    labelled = candidates.where("label is not null")
+    count = labelled.count()
     dealt = F.pmod(F.xxhash64("found", F.lit(seed)), F.lit(1_000_000))
     some = stored(labelled.withColumn("dealt", dealt).where(F.col("dealt") < min(1.0, sample / max(count, 1)) * 1_000_000), "sample")
     held_out = F.pmod(F.col("dealt"), F.lit(5)) == 0
@@ -95,8 +128,8 @@ def learn_detector(candidates: DataFrame, sample: int = 20_000, min_precision: f
 def private_spans(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """Add ``base_spans`` and ``spans`` to ``docs`` without its text: arrays of (order, start, end, kind), sorted.
 
-    ``base_spans`` holds what the exact patterns find, ``spans`` also the candidates that the detector accepts
-    and no exact span overlaps.  Null texts have none.  Places count code points.
+    ``base_spans`` holds what the exact patterns find, ``spans`` also the candidates that no exact span
+    overlaps and that evidence confirms or, where there is none, the detector accepts.  Null texts have none.  Places count code points.
     """
     columns = [c for c in docs.columns if c not in (text_col, "base_spans", "spans")]
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -111,16 +144,18 @@ def private_spans(docs: DataFrame, text_col: str = "text", **options) -> DataFra
     base = raw.withColumn("base_spans", exact)
     maybe = F.flatten(F.array(*[F.expr(f"transform(coalesce(_maybe_{kind}, array()), x -> named_struct('kind', '{kind}', 'x', x))") for kind, _, _ in CANDIDATES]))
     candidates = base.select("_row", "base_spans", F.explode(maybe).alias("c")).select("_row", "base_spans", "c.kind", "c.x.*")
-    candidates = candidates.withColumn("exact", F.expr("exists(base_spans, b -> b.start < end and b.end > start)")).drop("base_spans")
-    candidates = stored(candidates.select("*", *[F.expr(e).cast("double").alias(name) for name, e in FEATURES.items()]), "candidates")
+    overlaps = "exists(base_spans, b -> b.start < end and b.end > start{})"
+    candidates = candidates.withColumn("exact", F.expr(overlaps.format(""))).withColumn("confirmed", F.expr(overlaps.format(" and b.kind = kind"))).drop("base_spans")
+    candidates = stored(candidates.select("*", evidence().alias("label"), *[F.expr(e).cast("double").alias(name) for name, e in FEATURES.items()]), "candidates")
     model, thresholds = learn_detector(candidates, **options)
     base = base.select(*columns, "_row", "base_spans")
-    if not thresholds:
-        return base.withColumn("spans", F.col("base_spans")).drop("_row")
-    needed = F.create_map(*[x for kind, p in thresholds.items() for x in (F.lit(kind), F.lit(p))])
-    judged = model.transform(candidates.where("not exact")).where(vector_to_array("probability")[1] >= needed[F.col("kind")])
+    accepted = candidates.where("not exact and label = 1")
+    if thresholds:
+        needed = F.create_map(*[x for kind, p in thresholds.items() for x in (F.lit(kind), F.lit(p))])
+        judged = model.transform(candidates.where("not exact and label is null")).where(vector_to_array("probability")[1] >= needed[F.col("kind")])
+        accepted = accepted.unionByName(judged.select(accepted.columns))
     order = F.create_map(*[x for kind, k in kind_order.items() for x in (F.lit(kind), F.lit(k))])
-    more = judged.groupBy("_row").agg(F.collect_list(F.struct(order[F.col("kind")].alias("order"), "start", "end", "kind")).alias("_more"))
+    more = accepted.groupBy("_row").agg(F.collect_list(F.struct(order[F.col("kind")].alias("order"), "start", "end", "kind")).alias("_more"))
     return base.join(more, "_row", "left").withColumn("spans", F.array_sort(F.concat("base_spans", F.coalesce("_more", F.array())))).drop("_row", "_more")
 
 

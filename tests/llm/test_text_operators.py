@@ -176,6 +176,15 @@ def test_long_secrets_are_marked_whole(spark):
     assert {r.doc_id: [x.found for x in r.s] for r in found} == {k: [x] for k, x in enumerate(tokens)}
 
 
+def test_national_numbers_and_disguised_addresses_are_added(spark):
+    # Made-up numbers and addresses.
+    texts = [f"so +49 {200 + k} {5550000 + 7 * k} or tel 0{200 + k} {5550000 + 3 * k}, a{k}@b{k}.org, order {10000 + k} {300 + k}" for k in range(600)]
+    odd = ["phone: 030 5550123", "jane.doe [at] example [dot] org", "invoice 030 5550123", "see me (at) 3.14", "we met, 0305 5550123 it was"]
+    docs = spark.createDataFrame([*enumerate(texts), *((1000 + k, x) for k, x in enumerate(odd))], "doc_id long, text string")
+    got = {r.doc_id - 1000: [tuple(s)[1:] for s in r.spans] for r in private.private_spans(docs).where("doc_id >= 1000").collect()}
+    assert got == {0: [(7, 18, "phone")], 1: [(0, 31, "email")], 2: [], 3: [], 4: [(8, 20, "phone")]}
+
+
 def test_lattice_sums_all_segmentations(docs, rows, no_docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     pieces = scoring.load_pieces(vocabulary)
