@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.shared import stored
@@ -107,22 +109,32 @@ def evidence() -> Column:
 def learn_detector(candidates: DataFrame, sample: int = 20_000, min_precision: float = 0.98, seed: int = 7) -> tuple[PipelineModel | None, dict[str, float]]:
     """Boosted trees over format and context of candidates, and the probability that each kind must reach.
 
-    Candidates are labelled by :func:`evidence`; those without any are left out.  About ``sample`` candidates are used, by a hash of their text;
-    a fifth of them is held out to calibrate thresholds, the lowest with a precision of ``min_precision``.
+    Candidates are labelled by :func:`evidence`; those without any are left out.  A fifth of them, by a hash of
+    their text, is held out; of the others the trees learn from about ``sample`` of each kind.  A kind's
+    threshold is the lowest, in thousandths, with a precision of ``min_precision`` over all its held-out
+    candidates.  Kinds with too few above any threshold to tell that precision (50 for 0.98) get none.
     """
-    labelled = candidates.where("label is not null")
-    count = labelled.count()
-    dealt = F.pmod(F.xxhash64("found", F.lit(seed)), F.lit(1_000_000))
-    some = stored(labelled.withColumn("dealt", dealt).where(F.col("dealt") < min(1.0, sample / max(count, 1)) * 1_000_000), "sample")
-    held_out = F.pmod(F.col("dealt"), F.lit(5)) == 0
-    if some.where(~held_out).agg(F.count_distinct("label")).first()[0] < 2:
+    labelled = candidates.where("label is not null").withColumn("dealt", F.pmod(F.xxhash64("found", F.lit(seed)), F.lit(5_000_000)))
+    held_out, others = labelled.where("dealt % 5 = 0"), labelled.where("dealt % 5 > 0")
+    counts = others.groupBy("kind").count().collect()
+    if not counts:
+        return None, {}
+    share = F.create_map(*[x for row in counts for x in (F.lit(row.kind), F.lit(min(1.0, sample / row["count"])))])
+    some = stored(others.where(F.col("dealt") < share[F.col("kind")] * 5_000_000), "sample")
+    if some.agg(F.count_distinct("label")).first()[0] < 2:
         return None, {}
     trees = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=seed, featuresCol="features")
-    model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), trees]).fit(some.where(~held_out))
-    from_here = Window.partitionBy("kind").orderBy(F.desc("p"))
-    tested = model.transform(some.where(held_out)).select("kind", "label", vector_to_array("probability")[1].alias("p"))
-    good = tested.withColumn("precision", F.avg("label").over(from_here)).where(F.col("precision") >= min_precision)
-    return model, {row.kind: max(row.p, 0.5) for row in good.groupBy("kind").agg(F.min("p").alias("p")).collect()}
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), trees]).fit(some)
+    step = F.floor(vector_to_array("probability")[1] * 1000).alias("step")
+    steps = model.transform(held_out).groupBy("kind", step).agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect()
+    thresholds: dict[str, float] = {}
+    total, right = Counter(), Counter()
+    for row in sorted(steps, key=lambda row: -row.step):
+        total[row.kind] += row.n
+        right[row.kind] += row.right
+        if total[row.kind] >= round(1 / (1 - min_precision)) and right[row.kind] >= min_precision * total[row.kind]:
+            thresholds[row.kind] = max(row.step / 1000, 0.5)
+    return model, thresholds
 
 
 def private_spans(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:

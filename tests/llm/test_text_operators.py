@@ -185,6 +185,13 @@ def test_national_numbers_and_disguised_addresses_are_added(spark):
     assert got == {0: [(7, 18, "phone")], 1: [(0, 31, "email")], 2: [], 3: [], 4: [(8, 20, "phone")]}
 
 
+def test_rare_kinds_keep_their_threshold(spark):
+    """20,000 phone candidates do not crowd out 600 secrets; 20 cards are too few for a threshold."""
+    kinds = spark.range(20_620).selectExpr("id", "case when id < 20000 then 'phone' when id < 20600 then 'secret' else 'card' end AS kind", "id % 2 AS label")
+    rows = kinds.selectExpr("kind", "string(id) AS found", "double(label) AS label", "label = 1 AS exact", *[f"double({'label' if name == 'digits' else 0}) AS {name}" for name in private.FEATURES if not name.startswith("is_")], *[f"double(kind = '{name[3:]}') AS {name}" for name in private.FEATURES if name.startswith("is_")])
+    assert set(private.learn_detector(rows, sample=500)[1]) == {"phone", "secret"}
+
+
 def test_lattice_sums_all_segmentations(docs, rows, no_docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     pieces = scoring.load_pieces(vocabulary)
