@@ -16,7 +16,9 @@ from ordermart.functions.expressions import ORDER_STATUSES, RETURN_FLAGS
 from ordermart.operators.ranking import latest_per_key
 from ordermart.operators.staging import stage_lineitems, stage_orders
 from ordermart.plans.models import location_root
+from ordermart.sources.delivered import DeliveredTable
 from ordermart.sources.io import VersionedTable, read_source
+from ordermart.sources.schemas import SOURCES
 
 
 def _reasons(checks: list[tuple[Column, str]]) -> Column:
@@ -72,3 +74,11 @@ def ingest_line_loads(spark: SparkSession, location: str, workdir: str | None =
     table = VersionedTable(spark, f"{location_root(spark, location, workdir)}/ingest/lines")
     out = table.commit_many({"lines": stage_lineitems(accepted), "quarantine": rejected})
     return out["lines"]
+
+
+def load_order_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load the delivered order files in ``folder`` into the raw order table below ``root``, each file once.
+
+    Returns all order loads so far; :class:`DeliveredTable` also has the bad records and the log of files.
+    """
+    return DeliveredTable(spark, root, SOURCES["order_headers"]).load(folder)

@@ -11,6 +11,11 @@ from collections import Counter
 import duckdb
 
 
+def data_dir(scale: str) -> str:
+    """The folder of one scale below TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for path in glob.glob(os.path.join(location, "*.parquet")):

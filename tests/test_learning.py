@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from oracle import data_dir
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
