@@ -31,7 +31,7 @@ from ordermart.operators import enrich
 from ordermart.operators.ranking import latest_per_key
 from ordermart.operators.staging import stage_customers, stage_lineitems, stage_nations, stage_orders, stage_regions
 from ordermart.plans import marts
-from ordermart.plans.models import location_root
+from ordermart.plans.models import location_root, retained_customers
 from ordermart.sources.io import VersionedTable, read_source
 
 HEADER_KEY = ["o_orderkey"]
@@ -45,8 +45,9 @@ def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
 class Dimensions:
     """Customers (exact repeats collapsed), nations and regions of one location."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.customers = stage_customers(read_source(spark, location, "customer_accounts")).dropDuplicates()
+    def __init__(self, spark: SparkSession, location: str, workdir: str | None = None):
+        customers = stage_customers(read_source(spark, location, "customer_accounts")).dropDuplicates()
+        self.customers = retained_customers(customers, location, workdir)
         self.nations = stage_nations(read_source(spark, location, "geo_nations"))
         self.regions = stage_regions(read_source(spark, location, "geo_regions"))
 
@@ -156,7 +157,7 @@ def run_to_cutoff(spark: SparkSession, location: str, cutoff=None, workdir: str
     table = state_table(spark, location, workdir)
     meta = table.meta()
     previous = as_timestamp(meta.get("cutoff")) if meta.get("cutoff") else None
-    if previous is not None and cutoff is not None and cutoff <= previous:
+    if previous is not None and (cutoff is None or cutoff <= previous):
         return read_state(table)
     upper = F.lit(cutoff).cast("timestamp_ntz")
     window = F.col("loaded_at") <= upper
@@ -165,8 +166,8 @@ def run_to_cutoff(spark: SparkSession, location: str, cutoff=None, workdir: str
     new_headers = read_source(spark, location, "order_headers").where(window)
     new_lines = read_source(spark, location, "order_lines").where(window)
     staged = table.stage()
-    apply_loads(read_state(table), new_headers, new_lines, Dimensions(spark, location), staged.write)
-    return staged.publish({"cutoff": cutoff.isoformat()})
+    apply_loads(read_state(table), new_headers, new_lines, Dimensions(spark, location, workdir), staged.write)
+    return staged.publish({"cutoff": cutoff.isoformat()} if cutoff else {})
 
 
 def incremental_mart_orders(spark: SparkSession, location: str, cutoff=None, workdir: str | None = None) -> DataFrame:

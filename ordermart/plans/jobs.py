@@ -60,16 +60,16 @@ def _publish_mart(spark: SparkSession, location: str, name: str, df: DataFrame,
 
 
 def mart_orders(spark: SparkSession, location: str, workdir: str | None = None) -> DataFrame:
-    return _publish_mart(spark, location, "mart_orders", Models(spark, location).mart_orders, workdir)
+    return _publish_mart(spark, location, "mart_orders", Models(spark, location, workdir=workdir).mart_orders, workdir)
 
 
 def mart_customers(spark: SparkSession, location: str, workdir: str | None = None) -> DataFrame:
-    return _publish_mart(spark, location, "mart_customers", Models(spark, location).mart_customers, workdir)
+    return _publish_mart(spark, location, "mart_customers", Models(spark, location, workdir=workdir).mart_customers, workdir)
 
 
 def mart_customers_rfm(spark: SparkSession, location: str, as_of=None, workdir: str | None = None) -> DataFrame:
     """The RFM mart, built after (and from) the stored customer mart."""
-    models = Models(spark, location)
+    models = Models(spark, location, workdir=workdir)
     customers = _publish_mart(spark, location, "mart_customers", models.mart_customers, workdir)
     rfm = models.mart_customers_rfm(as_of, customers)
     return _publish_mart(spark, location, "mart_customers_rfm", rfm, workdir)
@@ -77,5 +77,5 @@ def mart_customers_rfm(spark: SparkSession, location: str, as_of=None, workdir:
 
 def mart_revenue_by_month(spark: SparkSession, location: str, workdir: str | None = None) -> DataFrame:
     return _publish_mart(
-        spark, location, "mart_revenue_by_month", Models(spark, location).mart_revenue_by_month, workdir
+        spark, location, "mart_revenue_by_month", Models(spark, location, workdir=workdir).mart_revenue_by_month, workdir
     )

@@ -19,7 +19,7 @@ from ordermart.functions.expressions import as_date
 from ordermart.operators import enrich
 from ordermart.operators.staging import Staged, load_staged
 from ordermart.plans import marts
-from ordermart.sources.io import work_root
+from ordermart.sources.io import VersionedTable, work_root
 
 # Layout version of stored state; a change to how tables or history are stored
 # moves state to a new folder instead of reading tables in the old layout.
@@ -37,10 +37,29 @@ def latest_order_date(orders: DataFrame) -> dt.date | None:
     return orders.agg(F.max("order_date")).first()[0]
 
 
+def purge_list(spark: SparkSession, location: str, workdir: str | None = None) -> VersionedTable:
+    """``customer_id`` of every customer whose personal data was purged."""
+    return VersionedTable(spark, f"{location_root(spark, location, workdir)}/purged_customers")
+
+
+def blank_names(df: DataFrame, purged: DataFrame) -> DataFrame:
+    """``df`` with ``customer_name`` NULL in the rows of purged customers; nothing else changes."""
+    marked = df.join(purged.select("customer_id", F.lit(True).alias("_purged")), "customer_id", "left")
+    name = F.when(F.col("_purged").isNull(), F.col("customer_name"))
+    return marked.withColumn("customer_name", name).select(df.columns)
+
+
+def retained_customers(customers: DataFrame, location: str, workdir: str | None = None) -> DataFrame:
+    """Staged customers as marts may show them: without the names of purged ones."""
+    purged = purge_list(customers.sparkSession, location, workdir)
+    return blank_names(customers, purged.read()) if purged.exists() else customers
+
+
 class Models:
-    def __init__(self, spark: SparkSession, location: str, publish_views: bool = True):
+    def __init__(self, spark: SparkSession, location: str, publish_views: bool = True, workdir: str | None = None):
         self.spark = spark
         self.location = location
+        self.workdir = workdir
         self.staged: Staged = load_staged(spark, location, publish_views)
 
     @cached_property
@@ -50,7 +69,8 @@ class Models:
     @cached_property
     def orders_enriched(self) -> DataFrame:
         s = self.staged
-        return enrich.orders_enriched(s.orders, s.customers, s.nations, s.regions, self.rollup)
+        customers = retained_customers(s.customers, self.location, self.workdir)
+        return enrich.orders_enriched(s.orders, customers, s.nations, s.regions, self.rollup)
 
     @cached_property
     def lineitems_enriched(self) -> DataFrame:

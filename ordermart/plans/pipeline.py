@@ -53,6 +53,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, workdir: str | None = None):
         self.spark = spark
         self.location = location
+        self.workdir = workdir
         self.root = f"{location_root(spark, location, workdir)}/marts"
         self.run_log = f"{location_root(spark, location, workdir)}/refresh_log"
         self.rule_history = rule_history_path(spark, location, workdir)
@@ -63,7 +64,7 @@ class Warehouse:
 
     def build_staging(self) -> dict[str, DataFrame]:
         """Check the declared sources and publish the staging views."""
-        self.models = Models(self.spark, self.location, publish_views=True)
+        self.models = Models(self.spark, self.location, publish_views=True, workdir=self.workdir)
         views = dict(self.models.staged.by_view_name())
         views["lineitems_enriched"] = publish_view(self.models.lineitems_enriched, "lineitems_enriched")
         return views

@@ -163,6 +163,9 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+_MADE: set[str] = set()  # version folders written by this process
+
+
 class VersionedTable:
     """A table stored as immutable Parquet versions under ``root``.
 
@@ -224,6 +227,7 @@ class VersionedTable:
         """Write ``df`` as a new version and make it the live one."""
         base = self._last_seq()
         version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        _MADE.add(f"{self.root}/{version}")
         df.write.mode("errorifexists").parquet(f"{self.root}/{version}")
         self._publish({"version": version, "meta": meta or {}}, base)
         return self.read()
@@ -235,6 +239,24 @@ class VersionedTable:
             staged.write(name, df)
         return staged.publish(meta)
 
+    def drop_older_versions(self) -> list[str]:
+        """Remove the versions before the live one that this process wrote; returns the folders of all others.
+
+        A folder that an earlier run left is never removed here: whoever owns the storage deletes what is returned.
+        """
+        live, left = (self.state() or {}).get("version"), []
+        for name in _list_names(self.spark, self.root):
+            path = f"{self.root}/{name}"
+            if name in ("_commits", live):
+                continue
+            if path in _MADE:
+                fs, p = _fs(self.spark, path)
+                fs.delete(p, True)
+                _MADE.discard(path)
+            else:
+                left.append(path)
+        return left
+
     def stage(self) -> StagedVersion:
         """Start a version whose tables are written one by one and published together."""
         return StagedVersion(self)
@@ -263,6 +285,7 @@ class StagedVersion:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.table.root}/{self.version}/{name}"
+        _MADE.add(f"{self.table.root}/{self.version}")
         df.write.mode("errorifexists").parquet(path)
         self.names.append(name)
         return self.table.spark.read.parquet(path)
