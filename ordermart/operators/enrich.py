@@ -47,6 +47,13 @@ def order_line_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
+def combined_rollups(parts: DataFrame) -> DataFrame:
+    """One row per order id from several rollups of different lines of it."""
+    added = {"first_ship_date": F.min, "last_ship_date": F.max}
+    measures = [added.get(c, F.sum)(c).cast(parts.schema[c].dataType).alias(c) for c in ROLLUP_MEASURES]
+    return parts.groupBy("order_id").agg(*measures)
+
+
 def geography(nations: DataFrame, regions: DataFrame) -> DataFrame:
     """Nation with its region name; both are fixed-size dimensions."""
     return nations.select("nation_id", "nation_name", "region_id").join(
