@@ -19,7 +19,7 @@ from ordermart.operators.ranking import latest_per_key
 from ordermart.operators.staging import load_staged
 from ordermart.plans.models import location_root
 from ordermart.sources import schemas as S
-from ordermart.sources.io import append_rows, read_appended, read_raw, read_source
+from ordermart.sources.io import append_rows, read_appended, read_raw, read_source, utc_now
 
 # ---------------------------------------------------------------- violation lists
 
@@ -101,10 +101,6 @@ def check_relationships(spark: SparkSession, location: str) -> DataFrame:
 HISTORY_SCHEMA = T.StructType([*S.RULE_RESULTS.schema.fields, T.StructField("logged_at", T.TimestampNTZType())])
 
 
-def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def rule_history_path(spark: SparkSession, location: str, workdir: str | None = None) -> str:
     """Where the test runs over one source location keep their results."""
     return f"{location_root(spark, location, workdir)}/rule_history"

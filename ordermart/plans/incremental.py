@@ -1,6 +1,6 @@
 """Incremental order and customer marts.
 
-State, committed together as one version with the cutoff it reflects:
+State:
 
 * ``headers`` - each order's latest header load so far;
 * ``lines`` - each (order, line number)'s latest line load so far, including
@@ -12,19 +12,22 @@ A run takes the loads with ``loaded_at`` in (previous cutoff, cutoff], folds
 them into the latest-load tables, recomputes the order rows of every order
 touched by a new header or line, and recomputes the customers of those orders
 before and after the change, so an order moving between customers updates
-both and a customer left with no orders disappears.  Everything else is
-carried over.  The result equals a full build at the cutoff, however the
-loads were split into runs; rerunning a cutoff that is already applied
-changes nothing, and a stopped run resumes from the last committed cutoff.
+both and a customer left with no orders disappears.  Only partitions with a
+changed row are written again: the months of the touched orders and the
+buckets of their customers.  The result equals a full build at the cutoff,
+however the loads were split into runs; rerunning a cutoff that is already
+applied changes nothing, and a stopped run is repeated from the last cutoff.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.functions.expressions import as_timestamp
 from ordermart.operators import enrich
@@ -32,7 +35,8 @@ from ordermart.operators.ranking import latest_per_key
 from ordermart.operators.staging import stage_customers, stage_lineitems, stage_nations, stage_orders, stage_regions
 from ordermart.plans import marts
 from ordermart.plans.models import location_root, retained_customers
-from ordermart.sources.io import VersionedTable, read_source
+from ordermart.sources.io import VersionedTable, append_rows, read_appended, read_source, remove_folder, utc_now
+from ordermart.sources.partitions import PartitionedTable
 
 HEADER_KEY = ["o_orderkey"]
 LINE_KEY = ["l_orderkey", "l_linenumber"]
@@ -134,8 +138,67 @@ def apply_loads(
     return {"headers": headers, "lines": lines, "mart_orders": mo, "mart_customers": mc}
 
 
-def state_table(spark: SparkSession, location: str, workdir: str | None = None) -> VersionedTable:
-    return VersionedTable(spark, f"{location_root(spark, location, workdir)}/incremental/order_marts")
+RUN_LOG = T.StructType([T.StructField(c, T.TimestampNTZType()) for c in ("since", "until", "finished_at")])
+CUSTOMER_BUCKETS = 256
+
+
+class OrderMarts:
+    """The stored state of one location: orders by month, customers by a hash of their id."""
+
+    def __init__(self, spark: SparkSession, location: str, workdir: str | None = None):
+        self.spark = spark
+        self.root = f"{location_root(spark, location, workdir)}/incremental/partitioned"
+        months = {"headers": "o_orderdate", "lines": "order_date", "mart_orders": "order_date"}
+        self.tables = {
+            name: PartitionedTable(spark, f"{self.root}/{name}", F.coalesce(F.date_format(date, "'m'yyyy-MM"), F.lit("none"))) for name, date in months.items()
+        }
+        bucket = F.concat(F.lit("b"), F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)))
+        self.tables["mart_customers"] = PartitionedTable(spark, f"{self.root}/mart_customers", bucket)
+
+    def cutoff(self) -> dt.datetime | None:
+        """The cutoff of the last finished run."""
+        return read_appended(self.spark, f"{self.root}/runs", RUN_LOG).agg(F.max("until")).first()[0]
+
+    def read(self) -> dict[str, DataFrame] | None:
+        return {name: table.read() for name, table in self.tables.items() if table.exists()} or None
+
+    def _known(self, name: str, keys: DataFrame, new: DataFrame) -> DataFrame:
+        """Stored rows of ``keys`` and ``new`` ones."""
+        table = self.tables[name]
+        return table.read().join(keys, keys.columns, "left_semi").unionByName(new) if table.exists() else new
+
+    def apply(self, new_headers: DataFrame, new_lines: DataFrame, dims: Dimensions, since: dt.datetime | None, until: dt.datetime) -> None:
+        """Fold in the loads after ``since`` up to ``until``.
+
+        Applying loads again changes nothing, so a run that stopped is repeated from ``since``.  Only what an order's
+        customer was before the change would be lost with the old row; it is stored first.
+        """
+        scratch = f"{self.root}/scratch-{uuid.uuid4().hex}"
+
+        def stored(name: str, df: DataFrame) -> DataFrame:
+            df.write.parquet(f"{scratch}/{name}")
+            return self.spark.read.parquet(f"{scratch}/{name}")
+
+        ids = new_headers.select(F.col("o_orderkey").alias("order_id")).union(new_lines.select("l_orderkey")).distinct()
+        orders = stored("orders", ids)
+        of_headers, of_lines = (orders.withColumnRenamed("order_id", key) for key in ("o_orderkey", "l_orderkey"))
+        headers = stored("headers", _latest(self._known("headers", of_headers, new_headers), HEADER_KEY))
+        lines = _latest(self._known("lines", of_lines, new_lines), LINE_KEY)
+        dates = headers.select(F.col("o_orderkey").alias("l_orderkey"), F.col("o_orderdate").alias("order_date"))
+        lines = stored("lines", lines.join(dates, "l_orderkey", "left"))
+        fresh = stored("mart_orders", order_rows(headers, lines.drop("order_date"), dims))
+
+        touched = f"{self.root}/touched_customers/since={since.isoformat() if since else 'start'}".replace(":", "-")
+        self._known("mart_orders", orders, fresh).select("customer_id").where("customer_id is not null").distinct().write.mode("append").parquet(touched)
+        customers = self.spark.read.parquet(touched).distinct()
+
+        self.tables["headers"].merge(headers, of_headers)
+        self.tables["lines"].merge(lines, of_lines, extra=("order_date",))
+        self.tables["mart_orders"].merge(fresh, orders)
+        theirs = self.tables["mart_orders"].read().join(customers, "customer_id", "left_semi") if self.tables["mart_orders"].exists() else fresh
+        self.tables["mart_customers"].merge(stored("mart_customers", marts.mart_customers(theirs)), customers)
+        append_rows(self.spark, f"{self.root}/runs", [(since, until, utc_now())], RUN_LOG)
+        remove_folder(self.spark, scratch)
 
 
 def read_state(table: VersionedTable) -> dict[str, DataFrame] | None:
@@ -153,21 +216,16 @@ def latest_load_time(spark: SparkSession, location: str) -> dt.datetime | None:
 
 def run_to_cutoff(spark: SparkSession, location: str, cutoff=None, workdir: str | None = None) -> dict[str, DataFrame]:
     """One incremental run from the recorded cutoff to ``cutoff`` (default: the newest load)."""
-    cutoff = as_timestamp(cutoff) or latest_load_time(spark, location)
-    table = state_table(spark, location, workdir)
-    meta = table.meta()
-    previous = as_timestamp(meta.get("cutoff")) if meta.get("cutoff") else None
-    if previous is not None and (cutoff is None or cutoff <= previous):
-        return read_state(table)
-    upper = F.lit(cutoff).cast("timestamp_ntz")
-    window = F.col("loaded_at") <= upper
-    if previous is not None:
-        window = window & (F.col("loaded_at") > F.lit(previous).cast("timestamp_ntz"))
-    new_headers = read_source(spark, location, "order_headers").where(window)
-    new_lines = read_source(spark, location, "order_lines").where(window)
-    staged = table.stage()
-    apply_loads(read_state(table), new_headers, new_lines, Dimensions(spark, location, workdir), staged.write)
-    return staged.publish({"cutoff": cutoff.isoformat()} if cutoff else {})
+    cutoff = as_timestamp(cutoff) or latest_load_time(spark, location) or dt.datetime(1970, 1, 1)
+    state = OrderMarts(spark, location, workdir)
+    previous = state.cutoff()
+    if previous is None or cutoff > previous:
+        window = F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz")
+        if previous is not None:
+            window = window & (F.col("loaded_at") > F.lit(previous).cast("timestamp_ntz"))
+        new_headers, new_lines = (read_source(spark, location, name).where(window) for name in ("order_headers", "order_lines"))
+        state.apply(new_headers, new_lines, Dimensions(spark, location, workdir), previous, cutoff)
+    return state.read()
 
 
 def incremental_mart_orders(spark: SparkSession, location: str, cutoff=None, workdir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.expressions import as_date
-from ordermart.plans.incremental import read_state, state_table
+from ordermart.plans.incremental import OrderMarts
 from ordermart.plans.models import blank_names, purge_list
 from ordermart.plans.pipeline import Warehouse
 from ordermart.sources.io import read_source
@@ -49,11 +49,10 @@ def purge_marts(spark: SparkSession, location: str, workdir: str | None = None)
         if table.exists():
             table.commit(blank_names(table.read(), purged), table.meta())
             left += table.drop_older_versions()
-    incremental = state_table(spark, location, workdir)
-    if state := read_state(incremental):
-        named = {name: blank_names(df, purged) if name in NAMED_MARTS else df for name, df in state.items()}
-        incremental.commit_many(named, incremental.meta())
-        left += incremental.drop_older_versions()
+    for name in ("mart_orders", "mart_customers"):
+        table = OrderMarts(spark, location, workdir).tables[name]
+        if table.exists():
+            table.update(purged.select("customer_id"), {"customer_name": F.lit(None).cast("string")})
     return left
 
 

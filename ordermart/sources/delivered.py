@@ -12,7 +12,6 @@ and leaves no row twice.
 from __future__ import annotations
 
 import csv
-import datetime as dt
 import uuid
 from functools import reduce
 
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.sources.io import _fs, append_rows, read_appended
+from ordermart.sources.io import _fs, append_rows, read_appended, utc_now
 from ordermart.sources.schemas import SourceTable
 
 FILE_LOG = T.StructType(
@@ -156,7 +155,7 @@ class DeliveredTable:
                 rejected[name] = fault
             else:
                 groups.setdefault(tuple(header), []).append(file)
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = utc_now()
         log = [(name, "rejected", reason, 0, 0, found[name][1], now) for name, reason in rejected.items()]
         if groups:
             read = [read_delimited(self.spark, files, list(header), self.table) for header, files in groups.items()]

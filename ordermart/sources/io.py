@@ -14,6 +14,7 @@ n + 1), which a plain ``mode("overwrite")`` on the same path cannot do.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import time
 import uuid
@@ -166,6 +167,16 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
 _MADE: set[str] = set()  # version folders written by this process
 
 
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 class VersionedTable:
     """A table stored as immutable Parquet versions under ``root``.
 
@@ -250,8 +261,7 @@ class VersionedTable:
             if name in ("_commits", live):
                 continue
             if path in _MADE:
-                fs, p = _fs(self.spark, path)
-                fs.delete(p, True)
+                remove_folder(self.spark, path)
                 _MADE.discard(path)
             else:
                 left.append(path)
