@@ -137,8 +137,9 @@ def with_language(docs: DataFrame, profiles: Profiles, text_col: str = "text") -
     """Add ``lang_pred`` and ``score`` (0 to 1) to ``docs``, replacing columns of these names.
 
     A text's most frequent n-grams are compared by rank with each profile; the score is 1 minus the distance
-    as a share of the largest possible one.  Null texts, texts without a letter, texts that share no n-gram
-    with a profile, and all texts when there is no profile get ``und`` and 0.
+    as a share of the largest possible one.  A text that shares no n-gram with any profile is equally far from
+    all and gets the first language with score 0.  Null texts, texts without a letter, and all texts when there
+    is no profile get ``und`` and 0.
     """
     shape = T.StructType().add("lang_pred", "string").add("score", "double")
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
@@ -155,7 +156,7 @@ def with_language(docs: DataFrame, profiles: Profiles, text_col: str = "text") -
             best, close = rankers[0].best(data, offsets)
             ascii_letters = np.concatenate(([0], np.cumsum((_LETTERS[data] != 32) & (data < 128))))[offsets]
             for k, found in enumerate(np.diff(ascii_letters) > 0):
-                if close[k] > 0 and (found or _has_letter(texts[row + k].as_py())):
+                if found or _has_letter(texts[row + k].as_py()):
                     lang[row + k], score[row + k] = profiles.languages[best[k]], close[k]
         return pa.StructArray.from_arrays([pa.array(lang), pa.array(score)], shape.names)
 

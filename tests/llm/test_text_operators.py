@@ -106,12 +106,37 @@ def test_unknown_languages_score_low_and_are_dropped(spark, sf001):
     profiles = language.learn_profiles(known)
     assert all(r.score < 0.1 for r in language.with_language(foreign, profiles).collect())
     only = language.Profiles(["en"], [[ord("e"), ord("t")]], 400)
-    assert {(r.lang_pred, r.score) for r in language.with_language(foreign, only).collect()} == {("und", 0.0)}
+    assert {(r.lang_pred, r.score) for r in language.with_language(foreign, only).collect()} == {("en", 0.0)}
     kept = corpus_pipeline.known_language(spark, known.unionByName(foreign, allowMissingColumns=True), sf001)
     assert kept.where("doc_id < 0").count() == 0
     assert kept.count() > 0.99 * known.where("text rlike '[A-Za-z]'").count()
 
 
+def test_language_distances(docs, rows):
+    """Ranks and out-of-place distances, counted one n-gram at a time."""
+
+    def ranked(texts):
+        count = Counter()
+        for text in texts:
+            letters = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in text.encode())
+            grams = [letters[k : k + n] for n in (1, 2, 3) for k in range(len(letters) - n + 1)]
+            count.update(g for g in grams if b"  " not in g and g != b" ")
+        return sorted(count, key=lambda g: (-count[g], int.from_bytes(g, "big")))[:size]
+
+    size = 40
+    labelled = [(lang, text) for _, text, lang, *_ in rows if lang and text is not None]
+    profiles = {lang: ranked([t for own, t in labelled if own == lang]) for lang in ("en", "fr")}
+    got = language.with_language(docs, language.learn_profiles(docs, size=size)).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        own = ranked([r.text or ""])
+        if not any(c.isalpha() for c in r.text or ""):
+            continue
+        away = {lang: sum(abs(k - p.index(g)) if g in p else size for k, g in enumerate(own)) for lang, p in profiles.items()}
+        assert r.lang_pred == min(away, key=away.get)
+        assert math.isclose(r.score, 1 - min(away.values()) / (size * len(own)), abs_tol=1e-9)
+
+
 def test_mix_reaches_targets(docs, rows, no_docs):
     got = mixing.copies_for_mix(docs).collect()
     assert len(got) == len(rows) and sorted(map(str, got)) == sorted(map(str, mixing.copies_for_mix(docs).collect()))
