@@ -236,13 +236,14 @@ def source_freshness(
         parts = part if parts is None else parts.unionByName(part)
     now_col = F.lit(now).cast("timestamp_ntz")
     age_s = F.timestamp_diff("SECOND", F.col("max_loaded_at"), now_col).cast("bigint")
+    older_than = lambda age: F.col("max_loaded_at") < F.lit(now - age).cast("timestamp_ntz")
     return parts.select(
         "source_table",
         "max_loaded_at",
         age_s.alias("age_seconds"),
         F.when(F.col("max_loaded_at").isNull(), "error")
-        .when(age_s > int(error_after.total_seconds()), "error")
-        .when(age_s > int(warn_after.total_seconds()), "warn")
+        .when(older_than(error_after), "error")
+        .when(older_than(warn_after), "warn")
         .otherwise("pass")
         .alias("status"),
     )

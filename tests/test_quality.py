@@ -134,6 +134,8 @@ def test_freshness_thresholds(spark, sf0001):
     at_seven = {r["source_table"]: r for r in checks.source_freshness(spark, sf0001, now=newest + dt.timedelta(days=7)).collect()}
     assert at_seven["order_headers"]["status"] == "pass"
     assert at_seven["order_headers"]["age_seconds"] == 7 * 86400
+    past = checks.source_freshness(spark, sf0001, now=newest + dt.timedelta(days=7, microseconds=1)).collect()
+    assert {r["status"] for r in past if r["max_loaded_at"] == newest} == {"warn"}
     later = {r["source_table"]: r["status"] for r in checks.source_freshness(spark, sf0001, now=newest + dt.timedelta(days=8)).collect()}
     assert later["order_headers"] == "warn"
     much_later = {r["source_table"]: r["status"] for r in checks.source_freshness(spark, sf0001, now=newest + dt.timedelta(days=31)).collect()}
