@@ -9,6 +9,7 @@ the keys from fitting, and score every row.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,12 +123,21 @@ def churn_features(orders: DataFrame, customers: DataFrame, geo: DataFrame, cuto
     )
 
 
+#: Half years before the cutoff whose outcome is known by then; the model learns from them too.
+PAST_HALF_YEARS = 4
+
+
 def churn_propensity(spark: SparkSession, location: str, cutoff="2025-01-01") -> DataFrame:
-    """Probability that a customer places no order in the 181 days from ``cutoff``."""
+    """Probability that a customer places no order in the 181 days from ``cutoff``.
+
+    The model also learns how customers went on from earlier cutoffs; held-out customers stay out of all of them.
+    """
     orders = stage_orders(read_source(spark, location, "order_headers"))
     customers = stage_customers(read_source(spark, location, "customer_accounts"))
     geo = geography(stage_nations(read_source(spark, location, "geo_nations")), stage_regions(read_source(spark, location, "geo_regions")))
-    features = churn_features(orders, customers, geo, as_date(cutoff))
+    cutoffs = [as_date(cutoff) - dt.timedelta(days=182 * k) for k in range(PAST_HALF_YEARS + 1)]
+    moments = [churn_features(orders, customers, geo, c).withColumn("past", F.lit(k > 0)) for k, c in enumerate(cutoffs)]
+    features = reduce(DataFrame.unionByName, moments)
     scored = fit_and_score(
         features,
         numeric=[
@@ -150,7 +160,7 @@ def churn_propensity(spark: SparkSession, location: str, cutoff="2025-01-01") ->
         out="churn_probability",
         model="logistic",
     )
-    return scored.select("customer_id", F.col("churn_probability").cast("double"), "label")
+    return scored.where("not past").select("customer_id", F.col("churn_probability").cast("double"), "label")
 
 
 def _line_context(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ from oracle import data_dir
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from ordermart.operators.learning import fit_and_score
 from ordermart.plans import analytics
 from ordermart.plans.models import Models
 
@@ -38,10 +39,16 @@ def test_return_risk(spark, sf001):
     ).count()
 
 
-def test_churn_propensity(spark):
-    # 682 held-out customers at sf0.1; at sf0.01 only 70 are held out and the AUC of any model
-    # moves by several hundredths with that sample.
-    scored = analytics.churn_propensity(spark, data_dir("sf0.1"))
+def test_many_categories(spark):
+    """More spellings than the trees have bins by default; some are held out only."""
+    rows = spark.range(3000).selectExpr("id", "concat('v', id % 200) AS kind", "int(id % 200 < 100) AS label", "1.0 AS one")
+    scored = fit_and_score(rows, ["one"], ["kind"], "label", F.col("id") % 200 == 7, "p", max_iter=2)
+    assert scored.where((F.col("p") > 0.5) != (F.col("label") == 1)).where("id % 200 != 7").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_churn_propensity(spark, scale):
+    scored = analytics.churn_propensity(spark, data_dir(scale))
     assert held_out_auc(scored, "customer_id", "churn_probability") >= 0.70
     assert scored.groupBy("customer_id").count().where("count > 1").count() == 0
 
