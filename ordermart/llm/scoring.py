@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import dataclasses
+import itertools
+import math
 import os
 import zlib
 from collections.abc import Iterator
@@ -20,7 +22,10 @@ from ordermart.llm.words import mix, text_bytes
 
 _START = "▁".encode()
 _BASE = np.uint64(0x9E3779B97F4A7C13)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SLOTS = 20
+_CELLS = 1 << 18
+_HELD_BYTES = 1 << 22
 
 
 @dataclasses.dataclass
@@ -53,14 +58,19 @@ def load_pieces(path: str) -> Pieces:
     return Pieces([*scores, *single], score - np.logaddexp.reduce(score))
 
 
-class Lattice:
-    """Runs the forward and backward recursions for many words at once."""
+class PieceFinder:
+    """Finds all pieces in words.
 
-    def __init__(self, pieces: Pieces):
-        self.log_p = pieces.log_p
-        self.lengths = sorted({len(s) for s in pieces.strings})
-        self.hashes = np.array([self._hash(s) for s in pieces.strings], np.uint64)
-        self.tables, left = [], np.arange(len(pieces.strings))
+    A block holds words of one length.  Which pieces they contain never changes while probabilities are
+    fitted, so they are looked up once and kept.  A cell is an (end, word) position of a block; its arcs are
+    the pieces that end there, a single byte at least.
+    """
+
+    def __init__(self, strings: list[bytes]):
+        self.sizes = np.array([len(s) for s in strings])
+        self.dtype = np.min_scalar_type(len(strings))
+        self.hashes = mix(np.array([reduce(lambda h, b: (h * int(_BASE) + b + 1) % (1 << 64), reversed(s), 0) for s in strings], np.uint64))
+        self.tables, left = [], np.arange(len(strings))
         while len(left):
             table = np.full(1 << _SLOTS, -1, np.int32)
             slot = self._slot(self.hashes[left], len(self.tables))
@@ -68,98 +78,177 @@ class Lattice:
             self.tables.append(table)
             left = left[table[slot] != left]
 
-    @staticmethod
-    def _hash(string: bytes) -> int:
-        return int(mix(np.array([reduce(lambda h, b: (h * int(_BASE) + b + 1) % (1 << 64), string, 0)], np.uint64))[0])
-
     @staticmethod
     def _slot(hashes: np.ndarray, table: int) -> np.ndarray:
         return (hashes >> np.uint64(44 - 20 * table)) & np.uint64((1 << _SLOTS) - 1) if table < 3 else mix(hashes + np.uint64(table)) >> np.uint64(64 - _SLOTS)
 
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        found = np.full(len(hashes), -1, np.int32)
-        left = None
+    def _find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, piece) of the wanted hashes that are pieces."""
+        places, found, left = [], [], np.arange(len(wanted))
         for k, table in enumerate(self.tables):
-            own = hashes if left is None else hashes[left]
-            piece = table[self._slot(own, k)]
+            piece = table[self._slot(wanted, k)]
             taken = np.flatnonzero(piece >= 0)
-            same = self.hashes[piece[taken]] == own[taken]
-            at = taken if left is None else left[taken]
-            found[at[same]] = piece[taken[same]]
+            same = self.hashes[piece[taken]] == wanted[taken]
+            places.append(left[taken[same]])
+            found.append(piece[taken[same]])
             # A piece is in a later table only if another one took its place here.
-            left = at[~same]
-        return found
-
-    def _arcs(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """(end, length, rows, pieces) of every piece that occurs in ``words``, a byte matrix, by its end."""
-        rows, size = words.shape
-        prefix = np.zeros((size + 1, rows), np.uint64)
-        for k in range(size):
-            prefix[k + 1] = prefix[k] * _BASE + words[:, k] + np.uint64(1)
-        power = np.cumprod(np.full(max(self.lengths), _BASE))
-        for end in range(1, size + 1):
-            for length in self.lengths:
-                if length > end:
-                    break
-                piece = self._find(mix(prefix[end] - prefix[end - length] * power[length - 1]))
-                found = np.flatnonzero(piece >= 0)
-                if len(found):
-                    yield end, length, found, piece[found]
-
-    def _forward(self, arcs, rows: int, size: int) -> np.ndarray:
-        alpha = np.full((size + 1, rows), -np.inf)
-        alpha[0] = 0
-        for end, length, found, piece in arcs:
-            alpha[end, found] = np.logaddexp(alpha[end, found], alpha[end - length, found] + self.log_p[piece])
-        return alpha
+            left, wanted = left[taken[~same]], wanted[taken[~same]]
+        return np.concatenate(places), np.concatenate(found)
+
+    def blocks(self, words: pa.Array, times: np.ndarray) -> Iterator[dict]:
+        """The blocks of ``words``, those seen in training (``times`` over 0) apart from others."""
+        words = words.cast(pa.large_binary())
+        offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+        data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+        kind = np.diff(offsets) * 2 + (times > 0)
+        order = np.argsort(kind, kind="stable")
+        for group in np.split(order, np.flatnonzero(np.diff(kind[order])) + 1) if len(order) else ():
+            length = int(kind[group[0]] // 2)
+            step = max(1, _CELLS // (length + len(_START)))
+            for lo in range(0, len(group), step):
+                own = group[lo : lo + step]
+                letters = data[offsets[own] + np.arange(length)[:, None]]
+                starts = np.repeat(np.frombuffer(_START, np.uint8)[:, None], len(own), 1)
+                count, found = self._arcs(np.concatenate((starts, letters)))
+                yield {
+                    "size": length + len(_START),
+                    "n_known": len(own) * int(kind[group[0]] % 2),
+                    "n_times": int(times[own].sum()),
+                    "words": np.ascontiguousarray(letters.T).tobytes(),
+                    "times": times[own].astype(np.int64).tobytes(),
+                    "arcs": count.astype(np.uint8).tobytes(),
+                    "pieces": found.astype(self.dtype).tobytes(),
+                }
+
+    def _arcs(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many arcs each cell has, and the pieces of all arcs by cell."""
+        size, rows = letters.shape
+        power, inverse = np.full((2, size), np.array([[_BASE], [_INVERSE]]))
+        power[0] = inverse[0] = 1
+        power, inverse = np.cumprod(power), np.cumprod(inverse)
+        sums = np.zeros((size + 1, rows), np.uint64)
+        np.cumsum((letters + np.uint64(1)) * power[:, None], axis=0, out=sums[1:])
+        cells, found = [], []
+        for length in np.unique(self.sizes[self.sizes <= size]).tolist():
+            windows = (sums[length:] - sums[:-length]) * inverse[: size - length + 1, None]
+            place, piece = self._find(mix(windows.ravel()))
+            cells.append(place + (length - 1) * rows)
+            found.append(piece)
+        cells = np.concatenate(cells)
+        return np.bincount(cells, minlength=size * rows), np.concatenate(found)[np.argsort(cells, kind="stable")]
+
+
+class Lattice:
+    """Forward and backward recursions over all segmentations of the words of a block."""
+
+    def __init__(self, pieces: Pieces):
+        self.log_p = pieces.log_p
+        self.sizes = np.array([len(s) for s in pieces.strings])
+        self.dtype = np.min_scalar_type(len(pieces.strings))
+
+    def _forward(self, size: int, count: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Log probability of each prefix, and the source, first arc and share of mass that each arc brings its cell."""
+        rows = len(count) // size
+        first = np.concatenate(([0], np.cumsum(count, dtype=np.int64)))
+        source = np.repeat(np.arange(rows, len(count) + rows), count) - self.sizes[piece] * rows
+        log_p = self.log_p[piece]
+        if rows == 1:
+            return *self._forward_one(first.tolist(), source.tolist(), log_p.tolist()), source, first
+        alpha, share = np.zeros(len(count) + rows), np.empty(len(piece))
+        for cell in range(0, len(count), rows):
+            lo, hi = first[cell], first[cell + rows]
+            starts, own = first[cell : cell + rows] - lo, count[cell : cell + rows]
+            mass = alpha[source[lo:hi]] + log_p[lo:hi]
+            top = np.maximum.reduceat(mass, starts)
+            mass = np.exp(mass - np.repeat(top, own))
+            total = np.add.reduceat(mass, starts)
+            alpha[cell + rows : cell + 2 * rows] = top + np.log(total)
+            share[lo:hi] = mass / np.repeat(total, own)
+        return alpha, share, source, first
 
     @staticmethod
-    def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        length = np.array([len(w) for w in words])
-        order = np.argsort(length, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(length[order])) + 1):
-            size = int(length[own[0]]) + len(_START)
-            step = max(1, (1 << 20) // size)
-            for lo in range(0, len(own), step):
-                part = own[lo : lo + step]
-                yield part, np.frombuffer(b"".join(_START + words[k] for k in part.tolist()), np.uint8).reshape(-1, size)
-
-    def log_likelihoods(self, words: list[bytes]) -> np.ndarray:
+    def _forward_one(first: list[int], source: list[int], log_p: list[float]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for a single word, where plain numbers beat arrays of one: it may be an encoded image."""
+        alpha, share = [0.0], []
+        for lo, hi in itertools.pairwise(first):
+            mass = [alpha[source[k]] + log_p[k] for k in range(lo, hi)]
+            top = max(mass)
+            mass = [math.exp(x - top) for x in mass]
+            total = sum(mass)
+            alpha.append(top + math.log(total))
+            share.extend([x / total for x in mass])
+        return np.array(alpha), np.array(share)
+
+    def _read(self, block: dict) -> tuple[int, np.ndarray, np.ndarray]:
+        return block["size"], np.frombuffer(block["arcs"], np.uint8), np.frombuffer(block["pieces"], self.dtype)
+
+    def log_likelihoods(self, block: dict) -> np.ndarray:
         """The logarithm of each word's probability, over all ways to segment it."""
-        result = np.zeros(len(words))
-        for part, matrix in self._by_length(words) if words else ():
-            result[part] = self._forward(self._arcs(matrix), *matrix.shape)[-1]
-        return result
-
-    def expected_counts(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
-        """How often each piece is used in ``words``, segmentations weighted by their probability."""
-        result = np.zeros(len(self.log_p))
-        for part, matrix in self._by_length(words) if words else ():
-            arcs = list(self._arcs(matrix))
-            alpha = self._forward(arcs, *matrix.shape)
-            beta = np.full_like(alpha, -np.inf)
-            beta[-1] = 0
-            for end, length, found, piece in reversed(arcs):
-                after = beta[end, found] + self.log_p[piece]
-                result += np.bincount(piece, times[part][found] * np.exp(alpha[end - length, found] + after - alpha[-1, found]), len(result))
-                beta[end - length, found] = np.logaddexp(beta[end - length, found], after)
-        return result
-
-
-def _reestimated(pieces: Pieces, words: DataFrame, ends: int) -> Pieces:
-    """Piece probabilities after one round of expectation-maximisation over (word, times)."""
-    shared = words.sparkSession.sparkContext.broadcast(pieces)
+        size, count, piece = self._read(block)
+        return self._forward(size, count, piece)[0][-(len(count) // size) :]
+
+    def expected_counts(self, block: dict) -> np.ndarray:
+        """How often each piece is used in a block, segmentations weighted by their probability.
+
+        Going back from the end of a word, each cell deals its uses to its arcs by their shares.
+        """
+        size, count, piece = self._read(block)
+        _, share, source, first = self._forward(size, count, piece)
+        rows = len(count) // size
+        uses = np.zeros(len(count) + rows)
+        uses[-rows:] = np.frombuffer(block["times"], np.int64)
+        if rows == 1:
+            total, used, start, bounds = uses.tolist(), share.tolist(), source.tolist(), first.tolist()
+            for cell in range(size - 1, -1, -1):
+                for k in range(bounds[cell], bounds[cell + 1]):
+                    used[k] *= total[cell + 1]
+                    total[start[k]] += used[k]
+            return np.bincount(piece, used, len(self.log_p))
+        for cell in range(len(count) - rows, -1, -rows):
+            lo, hi = first[cell], first[cell + rows]
+            share[lo:hi] *= np.repeat(uses[cell + rows : cell + 2 * rows], count[cell : cell + rows])
+            np.add.at(uses, source[lo:hi], share[lo:hi])
+        return np.bincount(piece, share, len(self.log_p))
+
+
+_BLOCK = T.StructType([T.StructField("size", T.IntegerType()), T.StructField("n_known", T.LongType()), T.StructField("n_times", T.LongType()), *(T.StructField(name, T.BinaryType()) for name in ("words", "times", "arcs", "pieces"))])
+
+
+def _word_blocks(words: DataFrame, strings: list[bytes]) -> DataFrame:
+    """(word, times) as blocks with the pieces that each word contains."""
+    shared = words.sparkSession.sparkContext.broadcast(strings)
+    schema = pa.schema([("size", pa.int32()), ("n_known", pa.int64()), ("n_times", pa.int64()), *((name, pa.binary()) for name in ("words", "times", "arcs", "pieces"))])
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder, held = PieceFinder(shared.value), []
+        # Larger blocks mean fewer steps for each word.
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+            if held and (batch is None or sum(b.nbytes for b in held) >= _HELD_BYTES):
+                word, times = (pa.concat_arrays([b.column(k) for b in held]) for k in (0, 1))
+                held = []
+                for block in finder.blocks(word, times.to_numpy(zero_copy_only=False)):
+                    yield pa.RecordBatch.from_pylist([block], schema)
+
+    return words.select("word", "times").mapInArrow(found, _BLOCK)
+
+
+def _reestimated(pieces: Pieces, blocks: DataFrame, ends: int) -> Pieces:
+    """Piece probabilities after one round of expectation-maximisation over the blocks of all known words."""
+    shared = blocks.sparkSession.sparkContext.broadcast(pieces)
 
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, total = Lattice(shared.value), 0
         for batch in batches:
-            total = total + lattice.expected_counts(batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False).astype(float))
+            for block in batch.to_pylist():
+                total = total + lattice.expected_counts(block)
         if np.ndim(total):
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["piece", "n"])
 
     counts = np.zeros(len(pieces.strings))
-    for row in words.mapInArrow(expected, "piece int, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect():
+    for row in blocks.select("size", "times", "arcs", "pieces").mapInArrow(expected, "piece int, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect():
         counts[row.piece] = row.n
     # Pieces that the corpus lacks keep a share by their own scores: together one use for each thousand pieces.
     counts += np.exp(pieces.log_p) * len(counts) / 1000 + 1e-4
@@ -212,13 +301,14 @@ def score_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", te
 
     numbered_docs = docs.select(id_col, text_col, F.coalesce(F.col(learn_col), F.lit(False)))
     rows = stored(numbered_docs.mapInArrow(numbered, schema), "chunks")
-    words = stored(rows.where("word is not null").groupBy("word").agg(F.sum("times").alias("times")), "words")
+    pieces = load_pieces(vocabulary)
+    words = rows.where("word is not null").groupBy("word").agg(F.sum("times").alias("times"))
+    blocks = stored(_word_blocks(words, pieces.strings), "words")
     ends = rows.where("bag is not null and learn").count()
-    known = words.where("times > 0")
-    distinct, tokens = known.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
+    known = blocks.where("n_known > 0")
+    distinct, tokens = known.agg(F.coalesce(F.sum("n_known"), F.lit(0)), F.coalesce(F.sum("n_times"), F.lit(0))).first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
 
-    pieces = load_pieces(vocabulary)
     for _ in range(rounds):
         pieces = _reestimated(pieces, known, ends)
     pieces = spark.sparkContext.broadcast(pieces)
@@ -227,10 +317,13 @@ def score_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", te
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(pieces.value)
         for batch in batches:
-            log_p = lattice.log_likelihoods(batch.column(0).to_pylist()) / np.log(10)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(log_p)], ["word", "known", "log_p"])
+            for block in batch.to_pylist():
+                log_p = lattice.log_likelihoods(block) / np.log(10)
+                ends_at = np.arange(len(log_p) + 1, dtype=np.int32) * np.int32(block["size"] - len(_START))
+                words = pa.Array.from_buffers(pa.binary(), len(log_p), [None, pa.py_buffer(ends_at), pa.py_buffer(block["words"])])
+                yield pa.RecordBatch.from_arrays([words, pa.array(np.frombuffer(block["times"], np.int64)), pa.array(log_p)], ["word", "known", "log_p"])
 
-    scored = words.mapInArrow(likelihoods, "word binary, known long, log_p double")
+    scored = blocks.select("size", "words", "times", "arcs", "pieces").mapInArrow(likelihoods, "word binary, known long, log_p double")
     places = rows.where("word is not null").select("chunk", "place", "word").join(scored, "word").select("chunk", "place", "known", "log_p")
     both = places.unionByName(rows.where("bag is not null").select("chunk", "place", "id", "learn", "bag"), allowMissingColumns=True)
     result = T.StructType([T.StructField(id_col, id_field.dataType), T.StructField("learn", T.BooleanType()), T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()), T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])

@@ -7,6 +7,8 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,8 +61,8 @@ def test_passage_dedup(docs, rows, no_docs):
     assert passages.dedup_passages(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("log2_slots", [17, 28])
-def test_near_duplicates(docs, rows, log2_slots):
+@pytest.mark.parametrize(("log2_slots", "percent"), [(17, 75), (28, 75), (28, 100)])
+def test_near_duplicates(docs, rows, no_docs, log2_slots, percent):
     """Full filters (few slots) change what is compared, not the result."""
     sets = {}
     for doc, text, *_ in rows:
@@ -71,11 +73,13 @@ def test_near_duplicates(docs, rows, log2_slots):
     for _ in range(4):
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    got = near.near_duplicates(docs, log2_slots=log2_slots).distinct().collect()
+    got = near.near_duplicates(docs, percent=percent, log2_slots=log2_slots).distinct().collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {d: (len(sets[d]), group[d]) for d in sets}
     assert len(got) == len(sets)
+    if percent == 100:
+        assert near.near_duplicates(no_docs, percent=percent).count() == 0
 
 
 def test_leaks_are_found_whole_and_reordered(spark, no_docs):
@@ -226,8 +230,22 @@ def test_lattice_sums_all_segmentations(docs, rows, no_docs):
         return sum(math.exp(log_p[rest[:k]]) * total(rest[k:]) for k in range(1, len(rest) + 1) if rest[:k] in log_p) if rest else 1.0
 
     own = [b"the", "né".encode(), b"q1", b"\xff"]
-    for found, word in zip(scoring.Lattice(pieces).log_likelihoods(own), own, strict=True):
-        assert math.isclose(found, math.log(total("▁".encode() + word)), rel_tol=1e-9)
+    # Equal lengths share a block; a word alone in its block takes another path.
+    own += [b"thf", b"e\xcc\x81", b"thethe"]
+    lattice, checked = scoring.Lattice(pieces), []
+    for block in scoring.PieceFinder(pieces.strings).blocks(pa.array(own, pa.binary()), np.arange(len(own))):
+        size = block["size"] - 3
+        words = [block["words"][k : k + size] for k in range(0, len(block["words"]), size)]
+        checked += words
+        for found, word in zip(lattice.log_likelihoods(block), words, strict=True):
+            assert math.isclose(found, math.log(total("▁".encode() + word)), rel_tol=1e-9)
+        # Expected counts are the derivatives of the log likelihood by the log probabilities.
+        times, expected = np.frombuffer(block["times"], np.int64), lattice.expected_counts(block)
+        for piece in np.flatnonzero(expected):
+            more = scoring.Pieces(pieces.strings, pieces.log_p + 1e-5 * (np.arange(len(pieces.log_p)) == piece))
+            change = times @ (scoring.Lattice(more).log_likelihoods(block) - lattice.log_likelihoods(block)) / 1e-5
+            assert math.isclose(change, expected[piece], rel_tol=1e-3, abs_tol=1e-6)
+    assert sorted(checked) == sorted(own)
 
     learn = docs.withColumn("learn", F.col("doc_id") % 2 == 0)
     tokens = [[*WORD.findall(lower(text or "")), "\n"] for _, text, *_ in rows]
@@ -242,7 +260,16 @@ def test_lattice_sums_all_segmentations(docs, rows, no_docs):
 
 def test_every_round_learns_from_all_words(spark, monkeypatch):
     seen = []
-    monkeypatch.setattr(scoring, "_reestimated", lambda pieces, words, ends: seen.append(words.count()) or pieces)
+    monkeypatch.setattr(scoring, "_reestimated", lambda pieces, words, ends: seen.append(words.agg(F.sum("n_known")).first()[0]) or pieces)
     docs = spark.range(210).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 1000), k -> concat('w', id * 1000 + k)), ' ') AS text", "true AS learn")
     scoring.score_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     assert seen == [210_000] * 5
+
+
+def test_a_long_unbroken_word_is_scored_whole(spark):
+    # Made up to look like an encoded image of a megabyte inside a text.
+    image = "iVBORw0KGgoAAAANSUhEUgAB" * 43_700
+    docs = spark.createDataFrame([(1, f"see {image} here", True), (2, "see here", True)], "doc_id long, text string, learn boolean")
+    found = {r.doc_id: r for r in scoring.score_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), rounds=2).collect()}
+    assert found[1].n_tokens == found[1].n_known == 4
+    assert -2e7 < found[1].score < found[2].score - 1e4
