@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,13 +30,14 @@ def prefix_signatures(own: np.ndarray, filters: SeenFilters, percent: int) -> tu
     frequent.  A rare one is a signature of its own.  Frequent ones are dealt into groups, and each two of a
     group make one: without a common pair, all but one of the group are missing, so the prefix is extended
     by one for each group.  The number of groups follows the size class; similar sizes lie in the same class
-    or the next, so each document gives the pairs for two classes.
+    or the next, so each document gives the pairs for two classes.  At 100 percent only equal sets are
+    similar, and those are compared as one document anyway.
     """
     need = len(own) - (percent * len(own) + 99) // 100 + 1
     seen = filters.passes(own, 0)
     alone = len(own) - int(np.count_nonzero(seen))
     need -= alone
-    if need <= 0 or len(own) < 2:
+    if need <= 0 or len(own) < 2 or percent == 100:
         return alone, own[:0]
     seen = own[seen]
     often = filters.passes(seen, 1)
@@ -44,7 +45,7 @@ def prefix_signatures(own: np.ndarray, filters: SeenFilters, percent: int) -> tu
     found, need = [rare], need - len(rare)
     if need > 0:
         frequent = seen[often]
-        step = math.log(100 / percent) if percent < 100 else math.inf
+        step = math.log(100 / percent)
         size_class = int(math.log(len(own)) / step)
         for k in (size_class, size_class + 1):
             groups = max(1, int(math.exp(k * step)) // _GROUP) if k else 1
@@ -71,14 +72,15 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFra
     """(a, b, shared, total) for pairs (a, b): the sizes of intersection and union of their shingle sets.
 
     Packed texts of all b come to the text of their a, streamed through one task; many b of one a are dealt to
-    several tasks.
+    several tasks.  What each task needs is stored first: its size is known then, and while it is small, texts
+    that no task needs aren't shuffled.
     """
     tasks = F.ceil(F.col("n") / 512).cast("int")
     counts = pairs.groupBy("a").agg(F.count("*").alias("n"))
     dealt = pairs.join(counts, "a").select("a", "b", F.pmod(F.xxhash64("b"), tasks).cast("int").alias("task"))
-    heads = counts.select("a", F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task")).join(texts, F.col("a") == F.col("node"))
-    members = dealt.join(texts, F.col("b") == F.col("node"))
-    both = heads.select("a", "task", F.lit(None).cast(pairs.schema["b"].dataType).alias("b"), "text").unionByName(members.select("a", "task", "b", "text"))
+    heads = counts.select("a", F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task"), F.lit(None).cast(pairs.schema["b"].dataType).alias("b"), F.col("a").alias("node"))
+    needed = stored(heads.unionByName(dealt.select("a", "task", "b", F.col("b").alias("node"))), "needed")
+    both = needed.join(texts, "node").select("a", "task", "b", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = None
@@ -168,6 +170,25 @@ def _links(nodes: DataFrame, texts: DataFrame, percent: int, shingle_words: int)
     return links.select("a", "b").unionByName(more.select("a", "b"))
 
 
+def _shared_signatures(docs: DataFrame, log2_slots: int) -> Column:
+    """The ``signatures`` of each document without those that no other has, which would be shuffled in vain."""
+
+    def own(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+
+    filters = docs.sparkSession.sparkContext.broadcast(seen_filters(docs.select("signatures"), own, (2,), log2_slots, 1))
+
+    @F.arrow_udf(returnType=T.ArrayType(T.LongType()))
+    def shared(signatures: pa.Array) -> pa.Array:
+        values = signatures.flatten().to_numpy(zero_copy_only=False)
+        stays = filters.value.passes(values.view(np.uint64))
+        ends = np.concatenate(([0], np.cumsum(signatures.value_lengths().to_numpy(zero_copy_only=False))))
+        kept = np.concatenate(([0], np.cumsum(stays)))[ends]
+        return pa.ListArray.from_arrays(pa.array(kept.astype(np.int32)), pa.array(values[stays]))
+
+    return shared("signatures")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -216,10 +237,11 @@ def near_duplicates(
         return pa.StructArray.from_arrays(columns, shape.names)
 
     every = stored(docs.select("node", described("text").alias("own")).select("node", "own.*"), "shingles")
+    every = every.withColumn("signatures", _shared_signatures(every, max(17, log2_slots - 1)))
     same = ["size", "set_a", "set_b"]
     classes = stored(every.where("size > 0").groupBy(*same).agg(F.min("node").alias("first")), "classes")
     nodes = every.where("size(signatures) > 0").join(classes, same).where("node = first").select("node", "size", "alone", "signatures", "parity")
-    texts = every.where("text is not null").select("node", "text")
+    texts = every.where("size(signatures) > 0").select("node", "text")
     found = components(_links(stored(nodes, "nodes"), texts, percent, shingle_words))
     named = every.select("node", *same).join(classes, same, "left").join(found.toDF("first", "component"), "first", "left")
     return named.select(F.col("node").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "first", "node").alias("component_id"))
