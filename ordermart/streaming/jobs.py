@@ -80,7 +80,8 @@ def merge_batches(
     ``store(name, df)`` writes a table of the new version and returns it read
     back; the version is published after ``apply`` returns.  A batch id at or
     below the committed one is skipped, so a batch replayed after a failure is
-    applied once.  With ``output_mode='update'`` each batch of an aggregation
+    applied once; a table that lost batches which the checkpoint has as done
+    raises an error instead of going on with the new rows alone.  With ``output_mode='update'`` each batch of an aggregation
     carries the groups it changed.
     """
     spark = stream.sparkSession
@@ -90,6 +91,8 @@ def merge_batches(
         done = table.meta().get(meta_key, -1)
         if batch_id <= done:
             return
+        if batch_id > done + 1:
+            raise RuntimeError(f"{root}: the table lacks batches {done + 1} to {batch_id - 1}, which the stream's checkpoint has as done; restore the table, or start both anew")
         staged = table.stage()
         apply(batch, table, staged.write)
         meta = dict(table.meta())

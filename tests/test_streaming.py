@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 import random
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 from oracle import assert_matches
+from pyspark.errors import StreamingQueryException
 
 from ordermart.sql import reference_sql
 from ordermart.streaming import jobs as streams
@@ -83,3 +85,17 @@ def test_monthly_revenue_with_lines_before_headers(spark, sf001):
     arrive(loc, "order_lines", line_parts, 1, 2)
     final = streams.stream_monthly_revenue(spark, loc, workdir=workdir)
     assert_matches(final, sf001, reference_sql("stream_monthly_revenue"))
+
+
+def test_a_lost_table_is_an_error(spark, tmp_path):
+    def run(root):
+        stream = spark.readStream.schema("k long").parquet(f"{tmp_path}/in")
+        return streams.merge_batches(stream, root, "rows", lambda batch, table, store: store("rows", batch))
+
+    spark.range(3).toDF("k").write.parquet(f"{tmp_path}/in")
+    run(f"{tmp_path}/first")
+    shutil.copytree(f"{tmp_path}/first/checkpoint_rows", f"{tmp_path}/second/checkpoint_rows")
+    spark.range(3, 5).toDF("k").write.mode("append").parquet(f"{tmp_path}/in")
+    assert run(f"{tmp_path}/first").meta()["rows"] == 1
+    with pytest.raises(StreamingQueryException, match="lacks batches 0 to 0"):
+        run(f"{tmp_path}/second")
