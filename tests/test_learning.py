@@ -83,6 +83,17 @@ def test_kmeans_is_a_fixed_point(spark, sf001):
     assert (nearest == labels).mean() >= 0.98
 
 
+def test_kmeans_of_customers_too_many_to_broadcast(spark, sf0001):
+    """Then the mart comes out of sort-merge joins."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        assert analytics.customer_kmeans(spark, sf0001).count() == Models(spark, sf0001).mart_customers.count()
+    finally:
+        spark.conf.set(setting, before)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecast_backtest_beats_seasonal_naive(spark, scale):
     monthly = Models(spark, data_dir(scale)).mart_revenue_by_month
