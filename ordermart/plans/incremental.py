@@ -14,7 +14,8 @@ touched by a new header or line, and recomputes the customers of those orders
 before and after the change, so an order moving between customers updates
 both and a customer left with no orders disappears.  Only partitions with a
 changed row are written again: the months of the touched orders and the
-buckets of their customers.  The result equals a full build at the cutoff,
+buckets of their customers.  Loads are kept as staged, without the columns
+that no mart reads, such as comments, which make up most of their size.  The result equals a full build at the cutoff,
 however the loads were split into runs; rerunning a cutoff that is already
 applied changes nothing, and a stopped run is repeated from the last cutoff.
 """
@@ -40,6 +41,8 @@ from ordermart.sources.partitions import PartitionedTable
 
 HEADER_KEY = ["o_orderkey"]
 LINE_KEY = ["l_orderkey", "l_linenumber"]
+KEPT_OF_HEADERS = ("order_id", "customer_id", "order_status", "order_date", "order_priority", "order_total_price", "loaded_at")
+KEPT_OF_LINES = ("order_id", "line_number", "gross_amount", "net_amount", "net_amount_with_tax", "return_flag", "ship_date", "days_late", "loaded_at")
 
 
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -58,9 +61,12 @@ class Dimensions:
 
 def order_rows(headers: DataFrame, lines: DataFrame, dims: Dimensions) -> DataFrame:
     """Order-mart rows from latest header loads and latest line loads."""
-    rollup = enrich.order_line_rollup(stage_lineitems(lines))
-    oe = enrich.orders_enriched(stage_orders(headers), dims.customers, dims.nations, dims.regions, rollup)
-    return marts.mart_orders(oe)
+    return staged_order_rows(stage_orders(headers), stage_lineitems(lines), dims)
+
+
+def staged_order_rows(orders: DataFrame, lines: DataFrame, dims: Dimensions) -> DataFrame:
+    rollup = enrich.order_line_rollup(lines)
+    return marts.mart_orders(enrich.orders_enriched(orders, dims.customers, dims.nations, dims.regions, rollup))
 
 
 def full_build(spark: SparkSession, location: str, cutoff) -> dict[str, DataFrame]:
@@ -147,11 +153,9 @@ class OrderMarts:
 
     def __init__(self, spark: SparkSession, location: str, workdir: str | None = None):
         self.spark = spark
-        self.root = f"{location_root(spark, location, workdir)}/incremental/partitioned"
-        months = {"headers": "o_orderdate", "lines": "order_date", "mart_orders": "order_date"}
-        self.tables = {
-            name: PartitionedTable(spark, f"{self.root}/{name}", F.coalesce(F.date_format(date, "'m'yyyy-MM"), F.lit("none"))) for name, date in months.items()
-        }
+        self.root = f"{location_root(spark, location, workdir)}/incremental/staged"
+        month = F.coalesce(F.date_format("order_date", "'m'yyyy-MM"), F.lit("none"))
+        self.tables = {name: PartitionedTable(spark, f"{self.root}/{name}", month) for name in ("headers", "lines", "mart_orders")}
         bucket = F.concat(F.lit("b"), F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)))
         self.tables["mart_customers"] = PartitionedTable(spark, f"{self.root}/mart_customers", bucket)
 
@@ -179,21 +183,21 @@ class OrderMarts:
             df.write.parquet(f"{scratch}/{name}")
             return self.spark.read.parquet(f"{scratch}/{name}")
 
-        ids = new_headers.select(F.col("o_orderkey").alias("order_id")).union(new_lines.select("l_orderkey")).distinct()
-        orders = stored("orders", ids)
-        of_headers, of_lines = (orders.withColumnRenamed("order_id", key) for key in ("o_orderkey", "l_orderkey"))
-        headers = stored("headers", _latest(self._known("headers", of_headers, new_headers), HEADER_KEY))
-        lines = _latest(self._known("lines", of_lines, new_lines), LINE_KEY)
-        dates = headers.select(F.col("o_orderkey").alias("l_orderkey"), F.col("o_orderdate").alias("order_date"))
-        lines = stored("lines", lines.join(dates, "l_orderkey", "left"))
-        fresh = stored("mart_orders", order_rows(headers, lines.drop("order_date"), dims))
+        new_headers = stage_orders(new_headers).select(*KEPT_OF_HEADERS)
+        new_lines = stage_lineitems(new_lines).select(*KEPT_OF_LINES)
+        orders = stored("orders", new_headers.select("order_id").union(new_lines.select("order_id")).distinct())
+        # Dealing loads out by order first spares a sort of all of them before the shuffle, and lines a second shuffle.
+        headers = stored("headers", _latest(self._known("headers", orders, new_headers).repartition("order_id"), ["order_id"]))
+        lines = _latest(self._known("lines", orders, new_lines).repartition("order_id"), ["order_id", "line_number"])
+        lines = stored("lines", lines.join(headers.select("order_id", "order_date"), "order_id", "left"))
+        fresh = stored("mart_orders", staged_order_rows(headers, lines, dims))
 
         touched = f"{self.root}/touched_customers/since={since.isoformat() if since else 'start'}".replace(":", "-")
         self._known("mart_orders", orders, fresh).select("customer_id").where("customer_id is not null").distinct().write.mode("append").parquet(touched)
         customers = self.spark.read.parquet(touched).distinct()
 
-        self.tables["headers"].merge(headers, of_headers)
-        self.tables["lines"].merge(lines, of_lines, extra=("order_date",))
+        self.tables["headers"].merge(headers, orders)
+        self.tables["lines"].merge(lines, orders, extra=("order_date",))
         self.tables["mart_orders"].merge(fresh, orders)
         theirs = self.tables["mart_orders"].read().join(customers, "customer_id", "left_semi") if self.tables["mart_orders"].exists() else fresh
         self.tables["mart_customers"].merge(stored("mart_customers", marts.mart_customers(theirs)), customers)

@@ -62,6 +62,13 @@ def test_a_small_run_leaves_other_partitions_alone(spark, sf001, tmp_path):
     assert not list(pathlib.Path(state.root).glob("scratch-*"))
 
 
+def test_stored_loads_have_no_columns_that_no_mart_reads(spark, sf0001, tmp_path):
+    I.run_to_cutoff(spark, sf0001, None, str(tmp_path))
+    state = I.OrderMarts(spark, sf0001, str(tmp_path)).read()
+    assert not [c for name in ("headers", "lines") for c in state[name].columns if c.endswith(("comment", "clerk", "shipinstruct"))]
+    assert state["lines"].count() == spark.read.parquet(f"{sf0001}/order_lines.parquet").select("l_orderkey", "l_linenumber").distinct().count()
+
+
 @pytest.mark.parametrize("table", ["lines", "mart_customers"])
 def test_a_stopped_run_is_repeated_without_loss(spark, sf0001, tmp_path, monkeypatch, table):
     """The stop comes after some tables have changed; orders that went to another customer must still leave the first."""
