@@ -39,6 +39,13 @@ def test_return_risk(spark, sf001):
     ).count()
 
 
+@pytest.mark.parametrize("job", [analytics.return_risk])
+def test_line_models_join_their_features_once(spark, sf0001, job):
+    """Scoring reads the stored features, not the source tables again."""
+    files = job(spark, sf0001).inputFiles()
+    assert files and all("/features/" in f for f in files)
+
+
 def test_many_categories(spark):
     """More spellings than the trees have bins by default; some are held out only."""
     rows = spark.range(3000).selectExpr("id", "concat('v', id % 200) AS kind", "int(id % 200 < 100) AS label", "1.0 AS one")
