@@ -39,7 +39,7 @@ def test_return_risk(spark, sf001):
     ).count()
 
 
-@pytest.mark.parametrize("job", [analytics.return_risk])
+@pytest.mark.parametrize("job", [analytics.return_risk, analytics.late_delivery_risk])
 def test_line_models_join_their_features_once(spark, sf0001, job):
     """Scoring reads the stored features, not the source tables again."""
     files = job(spark, sf0001).inputFiles()
