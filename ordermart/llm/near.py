@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,7 @@ from ordermart.llm.words import all_shingle_sets, combine, mix
 _OFTEN = 32
 _GROUP = 16
 _PARITY_BITS = 1024
+_APART = " + ".join(f"bit_count(parity[{k}] ^ other_parity[{k}])" for k in range(_PARITY_BITS // 64))
 
 
 def prefix_signatures(own: np.ndarray, filters: SeenFilters, percent: int) -> tuple[int, np.ndarray]:
@@ -103,25 +105,36 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFra
     return both.repartition("a", "task").sortWithinPartitions("a", "task", F.col("b").asc_nulls_first()).mapInArrow(compare, schema)
 
 
+def _bounded(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) with ``most``, what the two can share, and ``sizes``, the sum of both set sizes.
+
+    A shingle found in no other document is not shared, and each bit in which the parities differ takes a
+    shingle that only one of the two has.
+    """
+    own = nodes.select(F.col("node").alias("b"), "size", "alone", "parity")
+    other = nodes.select(F.col("node").alias("a"), F.col("size").alias("other_size"), F.col("alone").alias("other_alone"), F.col("parity").alias("other_parity"))
+    most = F.expr(f"least(size - alone, other_size - other_alone, (size + other_size - ({_APART})) div 2)")
+    return pairs.join(own, "b").join(other, "a").select("a", "b", most.alias("most"), F.expr("size + other_size").alias("sizes"))
+
+
 def _links(nodes: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Links (a, b) that connect all nodes that similar pairs connect; ``texts`` has their packed texts.
 
     Documents that share a signature are compared with one of them, the leader: the one with the fewest
     shingles of its own, which copies with edits gather around.  Jaccard distance obeys the triangle
     inequality, so a document far from the leader has no link to those linked with it, and one linked with
-    it needs no further link to them.  Only documents not linked to a leader meet each other.
+    it needs no further link to them.  Only documents not linked to a leader meet each other.  Texts are moved
+    only for pairs whose counts and parities leave a link possible.
     """
     near = max(0, 2 * percent - 100)
     # Shingles found in no other document bound what two can share.
     common = "least(size - alone, other_size - other_alone)"
     may_link = f"100 * {common} >= {percent} * (size + other_size - {common})"
-    # Each bit in which the parities differ takes a shingle that only one of the two has.
-    apart = " + ".join(f"bit_count(parity[{k}] ^ other_parity[{k}])" for k in range(_PARITY_BITS // 64))
-    few_apart = f"{100 + percent} * ({apart}) <= {100 - percent} * (size + other_size)"
+    few_apart = f"{100 + percent} * ({_APART}) <= {100 - percent} * (size + other_size)"
     may_be = f"100 * least(size, other_size) >= {near} * greatest(size, other_size)"
     order = F.col("alone") * F.lit(1 << 40) + F.pmod(F.xxhash64("node"), F.lit(1 << 40))
     rows = nodes.select(F.explode("signatures").alias("signature"), "node", "size", "alone")
-    verified = []
+    verified, ruled_out = [], []
     for leaders in (1, 8):
         part = [F.pmod(F.xxhash64("node", "signature"), F.lit(leaders)).alias("part")] if leaders > 1 else []
         heads = rows.groupBy("signature", *part).agg(F.min_by("node", order).alias("a"), F.min_by("size", order).alias("other_size"), F.count("*").alias("n"))
@@ -131,8 +144,11 @@ def _links(nodes: DataFrame, texts: DataFrame, percent: int, shingle_words: int)
             met = rows.join(heads.drop("part", "n"), "signature")
         met = stored(met, "met")
         pairs = met.where("node <> a").where(may_be).select("a", F.col("node").alias("b")).distinct()
-        done = stored(_overlaps(stored(pairs, "pairs"), texts, shingle_words), "overlaps")
+        pairs = stored(_bounded(pairs, nodes).where(f"100 * most >= {near} * (sizes - most)"), "pairs")
+        possible = f"100 * most >= {percent} * (sizes - most)"
+        done = stored(_overlaps(pairs.where(possible).select("a", "b"), texts, shingle_words), "overlaps")
         verified.append(done)
+        ruled_out.append(pairs.where(f"not {possible}").select("a", "b", F.lit(0).cast("long").alias("least"), "most"))
         linked = done.where(f"100 * shared >= {percent} * total").select("a", F.col("b").alias("node"), F.lit(True).alias("linked"))
         rest = met.join(linked, ["a", "node"], "left").withColumn("settled", F.coalesce("linked", F.col("node") == F.col("a")))
         if leaders > 1:
@@ -155,14 +171,16 @@ def _links(nodes: DataFrame, texts: DataFrame, percent: int, shingle_words: int)
     def grouped(df: DataFrame, node: str, name: str) -> DataFrame:
         return df.join(groups.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
 
-    missed = led.where(f"not {is_link} and 100 * shared >= {near} * total").select("a", "b", "shared")
-    missed = stored(grouped(grouped(missed, "a", "group_a"), "b", "group_b").where("group_a <> group_b").select(F.col("a").alias("leader"), "b", "shared"), "missed")
+    missed = led.where(f"not {is_link} and 100 * shared >= {near} * total").select("a", "b", F.col("shared").alias("least"), F.col("shared").alias("most"))
+    missed = missed.unionByName(ruled_out[0]).unionByName(ruled_out[1])
+    missed = stored(grouped(grouped(missed, "a", "group_a"), "b", "group_b").where("group_a <> group_b").select(F.col("a").alias("leader"), "b", "least", "most"), "missed")
     around = led.where(is_link).select(F.col("a").alias("leader"), F.col("b").alias("a"), F.col("shared").alias("other_shared"))
     around = around.join(missed.select("leader").distinct(), "leader", "left_semi")
     around = around.join(nodes.select(F.col("node").alias("a"), F.col("size").alias("other_size"), F.col("alone").alias("other_alone"), F.col("parity").alias("other_parity")), "a")
     missed = missed.join(nodes.select(F.col("node").alias("b"), "size", "alone", "parity"), "b")
     # What the two share lies in what both share with the leader, or outside it and not in one of them alone.
-    common = "(least(shared, other_shared) + least(size - shared - alone, other_size - other_shared - other_alone))"
+    outside = "other_size - other_shared - other_alone"
+    common = f"least(size - alone, most + {outside}, other_shared + {outside}, other_shared + size - alone - least)"
     may_link_here = f"100 * {common} >= {percent} * (size + other_size - {common})"
     pairs = missed.join(around, "leader").where(may_link_here).where(few_apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = _overlaps(stored(pairs, "pairs"), texts, shingle_words).where(is_link)
@@ -220,8 +238,14 @@ def near_duplicates(
     same = ["size", "set_a", "set_b"]
     classes = stored(every.where("size > 0").groupBy(*same).agg(F.min("node").alias("first")), "classes")
     nodes = every.where("size(signatures) > 0").join(classes, same).where("node = first").select("node", "size", "alone", "signatures", "parity")
-    texts = every.where("text is not null").select("node", "text")
-    found = components(_links(stored(nodes, "nodes"), texts, percent, shingle_words))
+    # Each comparison joins the texts by node: dealt out once, they stay where they are.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = every.where("text is not null").select("node", "text").repartition(tasks, "node").persist(StorageLevel.DISK_ONLY)
+    try:
+        texts.count()
+        found = components(_links(stored(nodes, "nodes"), texts, percent, shingle_words))
+    finally:
+        texts.unpersist()
     named = every.select("node", *same).join(classes, same, "left").join(found.toDF("first", "component"), "first", "left")
     return named.select(F.col("node").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "first", "node").alias("component_id"))
 

@@ -82,6 +82,18 @@ def test_near_duplicates(docs, rows, no_docs, log2_slots, percent):
         assert near.near_duplicates(no_docs, percent=percent).count() == 0
 
 
+def test_near_duplicates_move_texts_only_where_a_link_is_possible(spark, monkeypatch):
+    compared, overlaps = [], near._overlaps
+    monkeypatch.setattr(near, "_overlaps", lambda pairs, *rest: compared.extend(pairs.collect()) or overlaps(pairs, *rest))
+    # Made-up texts: each two share half of their words or none, but the last repeats the first with one word more.
+    blocks = [" ".join(f"w{k}x{word}" for word in range(40)) for k in range(6)]
+    texts = [f"{a} {b}" for a in blocks for b in blocks if a < b]
+    docs = spark.createDataFrame(list(enumerate([*texts, f"{texts[0]} more"])), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near.near_duplicates(docs, log2_slots=24).collect()}
+    assert found == {k: k % len(texts) for k in range(len(texts) + 1)}
+    assert {frozenset(pair) for pair in compared} == {frozenset((0, len(texts)))}
+
+
 def test_leaks_are_found_whole_and_reordered(spark, no_docs):
     # Made-up benchmark item and documents.
     item = "one red fox ran over nine small hills before it slept under an old oak tree"
