@@ -15,7 +15,8 @@ before and after the change, so an order moving between customers updates
 both and a customer left with no orders disappears.  Only partitions with a
 changed row are written again: the months of the touched orders and the
 buckets of their customers.  Loads are kept as staged, without the columns
-that no mart reads, such as comments, which make up most of their size.  The result equals a full build at the cutoff,
+that no mart reads, such as comments, which make up most of their size; lines
+keep their rates, which take less room than the net amounts they give.  The result equals a full build at the cutoff,
 however the loads were split into runs; rerunning a cutoff that is already
 applied changes nothing, and a stopped run is repeated from the last cutoff.
 """
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.functions.expressions import as_timestamp
+from ordermart.functions.expressions import as_timestamp, line_amounts
 from ordermart.operators import enrich
 from ordermart.operators.ranking import latest_per_key
 from ordermart.operators.staging import stage_customers, stage_lineitems, stage_nations, stage_orders, stage_regions
@@ -42,7 +43,7 @@ from ordermart.sources.partitions import PartitionedTable
 HEADER_KEY = ["o_orderkey"]
 LINE_KEY = ["l_orderkey", "l_linenumber"]
 KEPT_OF_HEADERS = ("order_id", "customer_id", "order_status", "order_date", "order_priority", "order_total_price", "loaded_at")
-KEPT_OF_LINES = ("order_id", "line_number", "gross_amount", "net_amount", "net_amount_with_tax", "return_flag", "ship_date", "days_late", "loaded_at")
+KEPT_OF_LINES = ("order_id", "line_number", "gross_amount", "discount_rate", "tax_rate", "return_flag", "ship_date", "days_late", "loaded_at")
 
 
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -153,7 +154,7 @@ class OrderMarts:
 
     def __init__(self, spark: SparkSession, location: str, workdir: str | None = None):
         self.spark = spark
-        self.root = f"{location_root(spark, location, workdir)}/incremental/staged"
+        self.root = f"{location_root(spark, location, workdir)}/incremental/rates"
         month = F.coalesce(F.date_format("order_date", "'m'yyyy-MM"), F.lit("none"))
         self.tables = {name: PartitionedTable(spark, f"{self.root}/{name}", month) for name in ("headers", "lines", "mart_orders")}
         bucket = F.concat(F.lit("b"), F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)))
@@ -180,7 +181,7 @@ class OrderMarts:
         scratch = f"{self.root}/scratch-{uuid.uuid4().hex}"
 
         def stored(name: str, df: DataFrame) -> DataFrame:
-            df.write.parquet(f"{scratch}/{name}")
+            df.write.option("compression", "zstd").parquet(f"{scratch}/{name}")
             return self.spark.read.parquet(f"{scratch}/{name}")
 
         new_headers = stage_orders(new_headers).select(*KEPT_OF_HEADERS)
@@ -190,7 +191,8 @@ class OrderMarts:
         headers = stored("headers", _latest(self._known("headers", orders, new_headers).repartition("order_id"), ["order_id"]))
         lines = _latest(self._known("lines", orders, new_lines).repartition("order_id"), ["order_id", "line_number"])
         lines = stored("lines", lines.join(headers.select("order_id", "order_date"), "order_id", "left"))
-        fresh = stored("mart_orders", staged_order_rows(headers, lines, dims))
+        net, taxed = line_amounts("gross_amount", "discount_rate", "tax_rate")
+        fresh = stored("mart_orders", staged_order_rows(headers, lines.withColumns({"net_amount": net, "net_amount_with_tax": taxed}), dims))
 
         touched = f"{self.root}/touched_customers/since={since.isoformat() if since else 'start'}".replace(":", "-")
         self._known("mart_orders", orders, fresh).select("customer_id").where("customer_id is not null").distinct().write.mode("append").parquet(touched)

@@ -37,7 +37,7 @@ class PartitionedTable:
         marks = self.spark.createDataFrame([(p,) for p in parts], f"{PART} string").withColumn(LIVE, F.lit(False))
         rows = rows.withColumn(LIVE, F.lit(True)).unionByName(marks, allowMissingColumns=True)
         # Rebalancing splits large partitions over tasks and gives small ones a single file.
-        rows.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path)
+        rows.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy(PART).parquet(self.path)
 
     def merge(self, fresh: DataFrame, keys: DataFrame, extra: tuple[str, ...] = ()) -> None:
         """Replace all rows whose key is in ``keys`` (distinct, one column) by ``fresh``.

@@ -69,6 +69,12 @@ def test_stored_loads_have_no_columns_that_no_mart_reads(spark, sf0001, tmp_path
     assert state["lines"].count() == spark.read.parquet(f"{sf0001}/order_lines.parquet").select("l_orderkey", "l_linenumber").distinct().count()
 
 
+def test_stored_lines_keep_rates_not_the_amounts_they_give(spark, sf0001, tmp_path):
+    state = I.run_to_cutoff(spark, sf0001, None, str(tmp_path))
+    assert not {"net_amount", "net_amount_with_tax"} & set(state["lines"].columns)
+    assert _same(state["mart_orders"], I.full_build(spark, sf0001, dt.datetime(2100, 1, 1))["mart_orders"])
+
+
 @pytest.mark.parametrize("table", ["lines", "mart_customers"])
 def test_a_stopped_run_is_repeated_without_loss(spark, sf0001, tmp_path, monkeypatch, table):
     """The stop comes after some tables have changed; orders that went to another customer must still leave the first."""
