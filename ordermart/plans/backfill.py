@@ -1,8 +1,8 @@
 """Data tests as of past moments, so that quality trends reach back before the tests ran daily.
 
 A run at a moment sees only the order and line loads up to it.  Lines are summed once, by order and by the first
-run that sees them, and the order marts of all runs come out of one job; the smaller marts and the tests follow
-run by run.
+run that sees them, and the order marts of all runs share the rows that are the same in them.  The monthly
+marts come out of one job, too, those of customers run by run; the tests then go over each model once for all runs.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.expressions import as_timestamp
@@ -29,24 +29,24 @@ FIRST_OF_MONTHS = tuple(dt.datetime(2025, month, 1, 6) for month in range(1, 8))
 AT_ONCE = 4
 
 
-def _runs_from(runs: Sequence[dt.datetime], loaded_at: Column) -> Column:
-    """Positions of the runs that see a load."""
-    return F.filter(F.array(*[F.lit(k) for k in range(len(runs))]), lambda k: F.get(F.array(*[F.lit(r).cast("timestamp_ntz") for r in runs]), k) >= loaded_at)
+def _first_run(loads: DataFrame, runs: Sequence[dt.datetime]) -> DataFrame:
+    """The loads that some run sees, with ``first_run``, the position in ``runs`` of the first that does."""
+    seen = [F.when(F.col("loaded_at") <= F.lit(r).cast("timestamp_ntz"), F.lit(k)) for k, r in enumerate(runs)]
+    return loads.withColumn("first_run", F.coalesce(*seen)).where("first_run is not null")
 
 
 def orders_by_run(staged: Staged, customers: DataFrame, runs: Sequence[dt.datetime]) -> DataFrame:
-    """The order marts of all runs, with ``run``, the position in ``runs``.
+    """The order marts of all runs: a row belongs to the runs ``since`` to ``until``, positions in ``runs``.
 
-    The order id holds the run as well, so the joins of the mart keep the runs apart.
+    An order gets another row only where a run sees more of its lines than the one before.
     """
-    keyed = F.struct(F.col("run"), F.col("order_id"))
-    orders = staged.orders.withColumn("run", F.explode(_runs_from(runs, F.col("loaded_at")))).withColumn("order_id", keyed)
-    first_seen = staged.lineitems.withColumn("run", F.array_min(_runs_from(runs, F.col("loaded_at")))).where("run is not null")
-    parts = enrich.order_line_rollup(first_seen.withColumn("order_id", keyed))
-    later = F.explode(F.sequence("order_id.run", F.lit(len(runs) - 1)))
-    parts = parts.withColumn("run", later).withColumn("order_id", F.struct("run", "order_id.order_id")).drop("run")
-    enriched = enrich.orders_enriched(orders, customers, staged.nations, staged.regions, enrich.combined_rollups(parts))
-    return marts.mart_orders(enriched).withColumn("run", F.col("order_id.run")).withColumn("order_id", F.col("order_id.order_id"))
+    keyed = F.struct(F.col("first_run"), F.col("order_id"))
+    parts = enrich.order_line_rollup(_first_run(staged.lineitems, runs).withColumn("order_id", keyed))
+    rollups = enrich.combined_rollups(parts.select("order_id.*", *enrich.ROLLUP_MEASURES), len(runs))
+    span = ("first_run", "since", "until")
+    enriched = enrich.orders_enriched(_first_run(staged.orders, runs), customers, staged.nations, staged.regions, rollups, span)
+    seen = marts.mart_orders(enriched, span).withColumn("until", F.coalesce("until", F.lit(len(runs) - 1))).where("until >= first_run")
+    return seen.withColumn("since", F.greatest("since", "first_run")).drop("first_run")
 
 
 def test_history_backfill(spark: SparkSession, location: str, runs: Sequence = FIRST_OF_MONTHS, workdir: str | None = None) -> DataFrame:
@@ -55,39 +55,34 @@ def test_history_backfill(spark: SparkSession, location: str, runs: Sequence = F
     One row for each run and rule.  Running a moment again replaces its results.
     """
     runs = sorted({as_timestamp(r) for r in runs})
+    last = F.lit(len(runs) - 1)
     folder = f"{location_root(spark, location, workdir)}/test_backfill/{uuid.uuid4().hex}"
     staged = load_staged(spark, location, publish=False)
-    orders_by_run(staged, retained_customers(staged.customers, location, workdir), runs).write.partitionBy("run").parquet(f"{folder}/mart_orders")
+    orders_by_run(staged, retained_customers(staged.customers, location, workdir), runs).write.parquet(f"{folder}/mart_orders")
     all_orders = spark.read.parquet(f"{folder}/mart_orders")
 
     def stored(name: str, k: int, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}-{k}")
-        return spark.read.parquet(f"{folder}/{name}-{k}")
+        df.write.parquet(f"{folder}/{name}/run={k}")
+        return spark.read.parquet(f"{folder}/{name}/run={k}")
 
-    unchanged = {name: df for name, df in staged.by_view_name().items() if name not in ("stg_orders", "stg_lineitems")}
-
-    def tested(rules: Q.RuleSet, models: dict[str, DataFrame]) -> list[tuple]:
-        checked = {r.model_name: r.rows_checked for r in Q.row_counts(models, rules.models).collect()}
-        return [(r.model_name, r.column_name, r.test_name, r.failures, checked[r.model_name], r.status) for r in Q.with_status(Q.evaluate_rules(models, rules)).collect()]
-
-    def tested_at(k: int) -> list[tuple]:
-        seen = F.col("loaded_at") <= F.lit(runs[k]).cast("timestamp_ntz")
-        orders = all_orders.where(F.col("run") == k).drop("run")
+    def build(k: int) -> None:
+        orders = all_orders.where((F.col("since") <= k) & (F.col("until") >= k)).drop("since", "until")
         customers = stored("mart_customers", k, marts.mart_customers(orders))
-        models = unchanged | {
-            "stg_orders": staged.orders.where(seen),
-            "stg_lineitems": staged.lineitems.where(seen),
-            "mart_orders": orders,
-            "mart_customers": customers,
-            "mart_customers_rfm": stored("mart_customers_rfm", k, marts.mart_customers_rfm(customers, runs[k].date())),
-            "mart_revenue_by_month": stored("mart_revenue_by_month", k, marts.mart_revenue_by_month(orders)),
-        }
-        return tested(Q.RuleSet([r for r in ALL_RULES.rules if r.model not in unchanged]), models)
+        stored("mart_customers_rfm", k, marts.mart_customers_rfm(customers, runs[k].date()))
 
     with ThreadPoolExecutor(AT_ONCE) as pool:
-        always = pool.submit(tested, Q.RuleSet([r for r in ALL_RULES.rules if r.model in unchanged]), unchanged)
-        found = list(pool.map(tested_at, range(len(runs))))
+        monthly = pool.submit(marts.mart_revenue_by_month(all_orders, len(runs)).write.parquet, f"{folder}/mart_revenue_by_month")
+        list(pool.map(build, range(len(runs))))
+        monthly.result()
+    models = {name: df.withColumns({"since": F.lit(0), "until": last}) for name, df in staged.by_view_name().items()}
+    for name, loads in (("stg_orders", staged.orders), ("stg_lineitems", staged.lineitems)):
+        models[name] = _first_run(loads, runs).withColumnRenamed("first_run", "since").withColumn("until", last)
+    models["mart_orders"] = all_orders
+    for name in ("mart_customers", "mart_customers_rfm", "mart_revenue_by_month"):
+        models[name] = spark.read.parquet(f"{folder}/{name}").withColumns({"since": F.col("run"), "until": F.col("run")})
+    checked = {(r.model_name, r.run): r.rows_checked for r in Q.row_counts(models, ALL_RULES.models, len(runs)).collect()}
+    found = Q.with_status(Q.evaluate_rules(models, ALL_RULES, len(runs))).collect()
     now = utc_now()
-    rows = [(run, *result, now) for run, own in zip(runs, found, strict=True) for result in [*always.result(), *own]]
+    rows = [(runs[r.run], r.model_name, r.column_name, r.test_name, r.failures, checked[r.model_name, r.run], r.status, now) for r in found]
     append_rows(spark, rule_history_path(spark, location, workdir), rows, HISTORY_SCHEMA)
     return spark.createDataFrame(rows, HISTORY_SCHEMA).drop("logged_at")
